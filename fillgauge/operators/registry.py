@@ -56,3 +56,38 @@ def document_coverage_report(registry: DataFrame, responses: dict[str, DataFrame
         F.count(F.when(o == "failed", 1)).alias("failed"),
         F.count(F.when(o == "empty", 1)).alias("empty"),
         F.count(F.when(o.isNull(), 1)).alias("never_fetched"))
+
+
+# Reference SQL (DuckDB dialect) of the registry checks.
+
+REGISTRY_YEAR_CHECK_SQL = """
+WITH y AS (
+  SELECT field_testing_id, tpt_id_key, field_year,
+         regexp_replace(field_year, '^\\s+|\\s+$', '', 'g') AS stripped,
+         CASE WHEN regexp_matches(substring(tpt_id_key, 3, 2), '^[0-9]{2}$')
+              THEN 2000 + CAST(substring(tpt_id_key, 3, 2) AS INTEGER) END AS key_year
+  FROM field_testing
+)
+SELECT field_testing_id, tpt_id_key,
+       CASE WHEN regexp_matches(stripped, '^[0-9]{4}$') THEN CAST(stripped AS INTEGER) END AS year,
+       key_year,
+       CASE WHEN NOT coalesce(regexp_matches(stripped, '^[0-9]{4}$'), false) THEN 'null'
+            WHEN key_year IS NOT NULL AND key_year <> CAST(stripped AS INTEGER) THEN 'mismatch'
+            WHEN stripped <> field_year THEN 'padded'
+            ELSE 'ok' END AS verdict
+FROM y
+"""
+
+DUPLICATE_REGISTRY_KEYS_SQL = """
+SELECT tpt_id_key, count(*) AS n_rows,
+       list_sort(list(field_testing_id)) AS ids,
+       coalesce(list_sort(list(DISTINCT field_year) FILTER (WHERE field_year IS NOT NULL)),
+                []) AS years,
+       coalesce(list_sort(list(DISTINCT status_code_id) FILTER (WHERE status_code_id IS NOT NULL)),
+                []) AS statuses,
+       coalesce(list_sort(list(DISTINCT field_testing_type)
+                FILTER (WHERE field_testing_type IS NOT NULL)), []) AS types,
+       (count(DISTINCT field_year) > 1 OR count(DISTINCT status_code_id) > 1
+        OR count(DISTINCT field_testing_type) > 1) AS conflict
+FROM field_testing GROUP BY tpt_id_key HAVING count(*) >= 2
+"""

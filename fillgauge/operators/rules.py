@@ -285,3 +285,45 @@ def rule_context(registry: DataFrame, weights: DataFrame) -> DataFrame:
     return (ctx.join(F.broadcast(contexts), ["region", "trial", "indication"], "left")
             .select("tpt_id_key", "indication", "region", "trial",
                     F.coalesce("has_weights", F.lit(False)).alias("has_weights")))
+
+
+# Reference SQL (DuckDB dialect) of the weight-table reports.
+
+RULE_WEIGHT_TOTALS_SQL = """
+SELECT version, status, region, trial, indication,
+       coalesce(sum(weight), 0) AS total, count(*) FILTER (WHERE weight > 0) AS required,
+       coalesce(sum(weight) FILTER (WHERE exception IS NOT NULL), 0) AS waivable,
+       coalesce(list_sort(list(DISTINCT section) FILTER (WHERE weight > 0)), []) AS sections
+FROM rule_weights GROUP BY version, status, region, trial, indication
+"""
+
+VALIDATE_RULE_WEIGHTS_SQL = """
+WITH v AS (
+  SELECT version, count(*) AS n_rows,
+         count(DISTINCT field || chr(1) || status) AS n_labels,
+         count(DISTINCT region || chr(1) || trial || chr(1) || indication) AS n_contexts,
+         count(DISTINCT field || chr(1) || status || chr(1) || region || chr(1) || trial
+               || chr(1) || indication) AS n_cells,
+         count(*) FILTER (WHERE weight IS NULL OR weight < 0) AS bad_weight
+  FROM rule_weights GROUP BY version)
+SELECT version, n_rows, n_labels, n_contexts, n_labels * n_contexts - n_cells AS missing,
+       n_rows - n_cells AS duplicates, bad_weight,
+       (n_labels * n_contexts - n_cells = 0 AND n_rows - n_cells = 0 AND bad_weight = 0) AS valid
+FROM v
+"""
+
+RULE_CONTEXT_SQL = """
+WITH k AS (SELECT DISTINCT tpt_id_key FROM field_testing),
+c AS (SELECT tpt_id_key,
+             CASE WHEN length(tpt_id_key) >= 1 THEN substring(tpt_id_key, 1, 1) END AS indication,
+             CASE WHEN length(tpt_id_key) >= 2 THEN
+                  CASE WHEN substring(tpt_id_key, 2, 1) IN ('R', 'A', 'D') THEN 'TBD'
+                       ELSE 'LOCAL' END END AS region,
+             CASE WHEN length(tpt_id_key) >= 2 THEN
+                  CASE WHEN substring(tpt_id_key, 2, 1) IN ('R', 'A', 'D')
+                       THEN substring(tpt_id_key, 2, 1) ELSE 'TT' END END AS trial
+      FROM k)
+SELECT c.*, EXISTS (SELECT 1 FROM rule_weights w WHERE w.region = c.region
+                      AND w.trial = c.trial AND w.indication = c.indication) AS has_weights
+FROM c
+"""

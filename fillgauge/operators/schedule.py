@@ -95,3 +95,49 @@ def window_overlap_cost(changes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("keys"),
         F.count("_hit").alias("repeated_keys"),
     ).select(F.timestamp_micros("run_us").alias("run_ts"), "rows_seen", "keys", "repeated_keys")
+
+
+# Reference SQL (DuckDB dialect, UTC session): every change row against the
+# ten candidate runs of its day and the next, kept when the window covers it.
+
+_RUNS_CTE = """
+WITH c AS (SELECT *, row_number() OVER () AS rid FROM change_log WHERE create_date IS NOT NULL),
+h(o) AS (VALUES (0), (5), (10), (15), (20), (24), (29), (34), (39), (44)),
+r AS (SELECT c.*, date_trunc('day', c.create_date + INTERVAL 41400 SECOND) + to_hours(h.o)
+                  AS run_ts
+      FROM c, h),
+cov AS (SELECT * FROM r WHERE run_ts BETWEEN create_date + INTERVAL 41400 SECOND
+                                         AND create_date + INTERVAL 18 HOUR)
+"""
+
+REPLAY_WINDOWS_SQL = _RUNS_CTE + """
+SELECT tpt_id_key, create_date, loaded_at, run_ts FROM cov
+"""
+
+MISSED_CHANGES_SQL = _RUNS_CTE + """
+SELECT any_value(tpt_id_key) AS tpt_id_key, any_value(create_date) AS create_date,
+       any_value(loaded_at) AS loaded_at, max(run_ts) AS last_run,
+       (epoch_us(any_value(loaded_at)) - epoch_us(max(run_ts))) / 3600000000.0 AS hours_late
+FROM cov GROUP BY rid HAVING NOT bool_or(loaded_at <= run_ts)
+"""
+
+SCORING_LATENCY_SQL = _RUNS_CTE + """,
+first AS (SELECT rid, any_value(create_date) AS create_date, min(run_ts) AS first_run
+          FROM cov WHERE loaded_at <= run_ts GROUP BY rid)
+SELECT CAST(hour(create_date) AS INTEGER) AS hour, count(*) AS n,
+       min(lat) AS min_hours, avg(lat) AS avg_hours, max(lat) AS max_hours
+FROM (SELECT create_date, (epoch_us(first_run) - epoch_us(create_date)) / 3600000000.0 AS lat
+      FROM first) GROUP BY 1
+"""
+
+WINDOW_OVERLAP_COST_SQL = _RUNS_CTE + """,
+seen AS (SELECT run_ts, tpt_id_key FROM cov WHERE loaded_at <= run_ts AND tpt_id_key IS NOT NULL),
+pairs AS (SELECT DISTINCT run_ts, tpt_id_key FROM seen)
+SELECT p.run_ts, (SELECT count(*) FROM seen s WHERE s.run_ts = p.run_ts) AS rows_seen,
+       count(*) AS keys,
+       count(*) FILTER (WHERE EXISTS (
+         SELECT 1 FROM pairs q WHERE q.tpt_id_key = p.tpt_id_key
+           AND q.run_ts = p.run_ts - to_hours(CASE WHEN hour(p.run_ts) = 0 THEN 4 ELSE 5 END)))
+         AS repeated_keys
+FROM pairs p GROUP BY p.run_ts
+"""

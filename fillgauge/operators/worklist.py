@@ -141,3 +141,81 @@ def worklist_from_keys(key_list: DataFrame, registry: DataFrame, codes: DataFram
     if year is not None:
         wl = wl.withColumn("trial_year", F.lit(year).cast("int"))
     return route_documents(wl)
+
+
+# Reference SQL (DuckDB dialect, input tables as views) stating the results
+# of the operators above for the whole change log and the default window.
+
+CHANGES_IN_WINDOW_SQL = """
+SELECT tpt_id_key, create_date, loaded_at FROM change_log
+WHERE create_date BETWEEN TIMESTAMPTZ '2024-01-15 11:00:00+00'
+                      AND TIMESTAMPTZ '2024-01-15 17:30:00+00'
+"""
+
+DISTINCT_CHANGES_SQL = """
+SELECT DISTINCT tpt_id_key, create_date FROM change_log
+"""
+
+LATEST_CHANGE_PER_KEY_SQL = """
+SELECT tpt_id_key, max(create_date) AS latest, count(*) AS n_changes,
+       count(DISTINCT create_date) AS n_distinct
+FROM change_log WHERE tpt_id_key IS NOT NULL
+GROUP BY tpt_id_key HAVING max(create_date) IS NOT NULL
+"""
+
+DECODE_REGISTRY_SQL = """
+SELECT DISTINCT f.tpt_id_key, t.decode1 AS doc_type, f.field_year AS year,
+       coalesce(s.code_value, '') || ': ' || coalesce(s.decode1, '') AS status
+FROM field_testing f
+LEFT JOIN master_code t ON t.code_id = f.field_testing_type_code_id
+LEFT JOIN master_code s ON s.code_id = f.status_code_id
+"""
+
+ENRICH_WORKLIST_SQL = """
+WITH wl AS (
+  SELECT tpt_id_key, max(create_date) AS latest FROM change_log
+  WHERE tpt_id_key IS NOT NULL GROUP BY tpt_id_key HAVING max(create_date) IS NOT NULL
+), reg AS (
+  SELECT f.tpt_id_key,
+         CASE WHEN m.decode1 = 'Trial Description' THEN 'TD' ELSE m.decode1 END AS doc_type,
+         TRY_CAST(regexp_replace(f.field_year, '^\\s+|\\s+$', '', 'g') AS INTEGER) AS trial_year
+  FROM field_testing f LEFT JOIN master_code m ON m.code_id = f.field_testing_type_code_id
+), best AS (
+  SELECT tpt_id_key, doc_type, trial_year FROM (
+    SELECT *, row_number() OVER (PARTITION BY tpt_id_key
+                                 ORDER BY trial_year DESC NULLS LAST, doc_type DESC NULLS LAST) AS rn
+    FROM reg) WHERE rn = 1
+)
+SELECT wl.tpt_id_key, wl.latest, best.doc_type, best.trial_year
+FROM wl LEFT JOIN best ON best.tpt_id_key = wl.tpt_id_key
+"""
+
+ROUTE_DOCUMENTS_SQL = """
+SELECT tpt_id_key, doc_type,
+       CASE WHEN doc_type = 'TD' AND length(tpt_id_key) = 12 THEN 'TD'
+            WHEN doc_type = 'Protocol' AND length(tpt_id_key) = 10 THEN 'Protocol'
+            WHEN doc_type = 'Trial' AND length(tpt_id_key) = 14 THEN 'Trial' END AS route
+FROM (""" + ENRICH_WORKLIST_SQL + """)
+"""
+
+RESTRICT_TO_KEYS_SQL = """
+SELECT * FROM field_testing
+WHERE tpt_id_key IN (SELECT tpt_id_key FROM backfill_keys WHERE tpt_id_key IS NOT NULL)
+"""
+
+SAMPLE_CHANGES_SQL = """
+SELECT DISTINCT tpt_id_key, create_date FROM change_log
+WHERE tpt_id_key IS NOT NULL AND create_date IS NOT NULL
+ORDER BY tpt_id_key, create_date LIMIT 10
+"""
+
+EXPAND_RULES_SQL = """
+WITH routed AS (""" + ROUTE_DOCUMENTS_SQL + """),
+rules(route, rule, version, status) AS (VALUES
+  ('TD', 'TDCompleteness_0', 'completeness_TD_V1_0_0', 0),
+  ('TD', 'TDCompleteness_1', 'completeness_TD_V1_0_0', 1),
+  ('Protocol', 'ProtocolCompleteness', 'completeness_Protocol_V1_0_0', 1),
+  ('Trial', 'TrialCompleteness', 'completeness_Trial_V1_0_0', 1))
+SELECT routed.tpt_id_key, routed.route, rules.rule, rules.version, rules.status
+FROM routed JOIN rules ON rules.route = routed.route
+"""
