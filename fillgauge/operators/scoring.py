@@ -195,3 +195,93 @@ def entry_struct(result: Column, rule: Rule, with_input: bool) -> Column:
     if with_input:
         fields.append(result["input"].alias("input"))
     return F.when(result["possible"].isNotNull(), F.struct(*fields))
+
+
+# Reference SQL (DuckDB dialect) of rule TDCompleteness_0 over the current
+# trial descriptions: one slot expression per leaf of the status-0 view,
+# summed per mapped label, weighted by context and waived by keyword.
+
+_TEXT = ("({v} IS NOT NULL AND regexp_matches({v}, "
+         "'[^\\x{{09}}-\\x{{0D}}\\x{{20}}\\x{{85}}\\x{{A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}"
+         "\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}]'))")
+
+
+def _text(v: str) -> str:
+    return _TEXT.format(v=v)
+
+
+def _scalar_slot(rel: str, filled: str) -> str:
+    return (f"SELECT tpt_id_key, '{rel}' AS rel, 1 AS n_slots, "
+            f"CASE WHEN {filled} THEN 1 ELSE 0 END AS n_filled FROM docs")
+
+
+def _list_slot(rel: str, lst: str, filled: str) -> str:
+    return (f"SELECT tpt_id_key, '{rel}' AS rel, "
+            f"CASE WHEN {lst} IS NULL OR len({lst}) = 0 THEN 1 ELSE len({lst}) END AS n_slots, "
+            f"CASE WHEN {lst} IS NULL THEN 0 ELSE len(list_filter({lst}, lambda e: e IS NOT NULL AND "
+            f"{filled})) END AS n_filled FROM docs")
+
+
+def _strings_slot(rel: str, lst: str) -> str:
+    return _scalar_slot(rel, f"coalesce(len(list_filter({lst}, lambda e: {_text('e')})) > 0, false)")
+
+
+SCORE_TD_STATUS0_SQL = """
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tpt_id_key ORDER BY fetched_at DESC)
+                 AS rn FROM td_responses) WHERE rn = 1),
+docs AS (
+  SELECT * FROM (SELECT tpt_id_key,
+                        list_filter(data.trialDescriptions, lambda x: x IS NOT NULL)[1] AS d
+                 FROM latest) WHERE d IS NOT NULL),
+slots AS (
+""" + "\nUNION ALL\n".join([
+    _scalar_slot("siteType", _text("d.siteType")),
+    _scalar_slot("plannedNumberOfApplications", "d.plannedNumberOfApplications IS NOT NULL"),
+    _scalar_slot("numberOfReplicates", "d.numberOfReplicates IS NOT NULL"),
+    _scalar_slot("experimentalSeason", _text("d.experimentalSeason")),
+    _strings_slot("keywords", "d.keywords"),
+    _strings_slot("projectNumbers", "d.projectNumbers"),
+    _list_slot("crops.name", "d.crops", _text("e.name")),
+    _list_slot("targets.name", "d.targets", _text("e.name")),
+    _list_slot("trialResponsibles.siteName", "d.trialResponsibles", _text("e.siteName")),
+    _list_slot("trialResponsibles.internalValue", "d.trialResponsibles", _text("e.internalValue")),
+    _list_slot("trialResponsibles.testType", "d.trialResponsibles", _text("e.testType")),
+    _list_slot("trialResponsibles.hasName", "d.trialResponsibles", "coalesce(e.hasName, false)"),
+    _list_slot("trialResponsibles.plannedNumberOfTrials", "d.trialResponsibles",
+               "e.plannedNumberOfTrials IS NOT NULL"),
+]) + """
+),
+m AS (SELECT DISTINCT label, substr(path, instr(path, '.') + 1) AS rel
+      FROM attribute_mappings WHERE rule = 'TDCompleteness_0'),
+lab AS (SELECT s.tpt_id_key, m.label, sum(s.n_slots) AS ns, sum(s.n_filled) AS nf
+        FROM slots s JOIN m ON m.rel = s.rel GROUP BY s.tpt_id_key, m.label),
+ctx AS (SELECT tpt_id_key, d.keywords AS kw,
+               substring(tpt_id_key, 1, 1) AS ind,
+               CASE WHEN substring(tpt_id_key, 2, 1) IN ('R', 'A', 'D') THEN 'TBD' ELSE 'LOCAL' END
+                 AS region,
+               CASE WHEN substring(tpt_id_key, 2, 1) IN ('R', 'A', 'D')
+                    THEN substring(tpt_id_key, 2, 1) ELSE 'TT' END AS trial
+        FROM docs WHERE length(tpt_id_key) >= 2),
+w AS (SELECT * FROM rule_weights WHERE version = 'completeness_TD_V1_0_0' AND status = 0),
+lw AS (SELECT lab.tpt_id_key, lab.label, lab.ns = lab.nf AS filled,
+              CASE WHEN w.exception IS NOT NULL
+                        AND coalesce(list_contains(list_transform(ctx.kw, lambda k: upper(k)),
+                                                   w.exception), false)
+                   THEN 0 ELSE w.weight END AS eff
+       FROM lab JOIN ctx USING (tpt_id_key)
+       JOIN w ON w.field = lab.label AND w.region = ctx.region AND w.trial = ctx.trial
+             AND w.indication = ctx.ind),
+tot AS (SELECT tpt_id_key, sum(CASE WHEN filled THEN eff ELSE 0 END) AS earned,
+               sum(eff) AS possible,
+               coalesce(list_sort(list(DISTINCT label) FILTER (WHERE NOT filled AND eff > 0)), [])
+                 AS missing
+        FROM lw GROUP BY tpt_id_key)
+SELECT docs.tpt_id_key,
+       CASE WHEN possible > 0 THEN earned END AS earned,
+       CASE WHEN possible > 0 THEN possible END AS possible,
+       CASE WHEN possible > 0 THEN ((2000000 * earned + possible) // (2 * possible)) / 10000.0 END
+         AS score,
+       CASE WHEN possible > 0 THEN missing END AS missing
+FROM docs LEFT JOIN tot USING (tpt_id_key)
+"""
