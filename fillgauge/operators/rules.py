@@ -249,14 +249,13 @@ def validate_rule_weights(weights: DataFrame) -> DataFrame:
 
 
 def require_valid_weights(weights: DataFrame, versions: list[str]) -> None:
-    """Fail the run when a version in use is not a complete, clean table."""
-    bad = (validate_rule_weights(weights.where(F.col("version").isin(*versions)))
-           .where(~F.col("valid")).select("version").collect())
-    present = {r.version for r in weights.select("version").distinct().collect()}
-    missing = [v for v in versions if v not in present]
-    if bad or missing:
-        raise ValueError(f"rule weights not valid for versions "
-                         f"{sorted([r.version for r in bad] + missing)}")
+    """Fail the run when a version in use is missing or not a complete, clean table."""
+    report = validate_rule_weights(weights.where(F.col("version").isin(*versions))) \
+        .select("version", "valid").collect()
+    valid = {r.version for r in report if r.valid}
+    bad = sorted(set(versions) - valid)
+    if bad:
+        raise ValueError(f"rule weights not valid for versions {bad}")
 
 
 def rule_weight_totals(weights: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from fillgauge.operators.presence import (
     let_sql,
     presence_sql,
     q,
+    sql_str,
     struct_sql,
 )
 from fillgauge.operators.rules import MappedPath, Rule
@@ -133,7 +134,8 @@ def rule_result_sql(doc: str, rule: Rule, paths: list[MappedPath], wmap: str,
     leaves = [p for p in paths if p.kind == "leaf"]
     containers = [p for p in paths if p.kind == "container"]
     keywords = f"{doc}.keywords" if "keywords" in dtype.fieldNames() else None
-    needs_scoring = any(f in want for f in ("labels", "weighted", "sections", *SCORE_FIELDS))
+    needs_scoring = any(f in want for f in ("labels", "weighted", "sections", "entry",
+                                            "entry_input", *SCORE_FIELDS))
     needs_paths = "paths" in want or needs_scoring
 
     def with_presence(pres: str | None) -> str:
@@ -158,6 +160,22 @@ def rule_result_sql(doc: str, rule: Rule, paths: list[MappedPath], wmap: str,
                     "input": lambda: (f"to_json({_view_sql(doc, rule)}, "
                                       f"map('ignoreNullFields', 'false'))"),
                 }
+
+                def entry(with_input: bool) -> str:
+                    """The stored result of the rule: NULL when unscored."""
+                    missing = (f"array_sort(array_distinct(transform(filter({weighted}, "
+                               f"{m} -> NOT {m}.filled AND {m}.effective_weight > 0), "
+                               f"{x} -> {x}.label)))")
+                    fields = [("version", sql_str(rule.version)), ("earned", f"{t}.earned"),
+                              ("possible", f"{t}.possible"),
+                              ("score", score_decimal_sql(t + ".earned", t + ".possible")),
+                              ("missing_fields", missing)]
+                    if with_input:
+                        fields.append(("input", make["input"]()))
+                    return f"CASE WHEN {scored} THEN {struct_sql(fields)} END"
+
+                make["entry"] = lambda: entry(False)
+                make["entry_input"] = lambda: entry(True)
                 return struct_sql([(f, make[f]()) for f in want])
 
             if weighted is None:

@@ -29,7 +29,7 @@ from fillgauge.operators.rules import (
     mapped_paths,
     require_valid_weights,
 )
-from fillgauge.operators.scoring import SCORE_FIELDS, entry_struct, score_documents
+from fillgauge.operators.scoring import score_documents
 from fillgauge.sources import sinks
 from fillgauge.sources.tables import read_table
 
@@ -74,7 +74,7 @@ def score_routed(routed: DataFrame, inputs: Inputs, with_input: bool = False,
     from each rule of the route to its stored result (NULL when unscored).
     """
     paths = paths if paths is not None else mapped_paths(inputs.mappings)
-    want = SCORE_FIELDS + (("input",) if with_input else ())
+    field = "entry_input" if with_input else "entry"
     parts = []
     for table, rules in RULES_BY_TABLE.items():
         route = rules[0].route
@@ -82,10 +82,10 @@ def score_routed(routed: DataFrame, inputs: Inputs, with_input: bool = False,
             .select("tpt_id_key", "doc_type", "trial_year", "route")
         responses = wl.restrict_to_keys(inputs.responses(table), wanted)
         current = current_documents(responses, table).join(wanted, "tpt_id_key")
-        scored = score_documents(current, list(rules), paths, inputs.weights, want)
+        scored = score_documents(current, list(rules), paths, inputs.weights, (field,))
         results = F.map_from_arrays(
             F.array(*[F.lit(r.name) for r in rules]),
-            F.array(*[entry_struct(F.col(f"r_{r.name}"), r, with_input) for r in rules]))
+            F.array(*[F.col(f"r_{r.name}")[field] for r in rules]))
         parts.append(scored.select("tpt_id_key", "doc_type", "trial_year", "route",
                                    results.alias("results")))
     return functools.reduce(DataFrame.unionByName, parts)
