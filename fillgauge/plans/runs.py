@@ -66,12 +66,31 @@ class Inputs:
         return getattr(self, table)
 
 
+def stage_current_documents(routed: DataFrame, inputs: Inputs, out_dir: str) -> dict[str, DataFrame]:
+    """Write the current document of every routed key, per response table.
+
+    Scoring then starts from a plain scan, so its large expressions are
+    planned once, and the snapshot a run scored stays on disk next to it.
+    """
+    spark = routed.sparkSession
+    staged = {}
+    for table, rules in RULES_BY_TABLE.items():
+        wanted = routed.where(F.col("route") == rules[0].route).select("tpt_id_key")
+        current = current_documents(wl.restrict_to_keys(inputs.responses(table), wanted), table)
+        path = os.path.join(out_dir, "current", table)
+        current.write.mode("overwrite").parquet(path)
+        staged[table] = spark.read.schema(current.schema).parquet(path)
+    return staged
+
+
 def score_routed(routed: DataFrame, inputs: Inputs, with_input: bool = False,
-                 paths: dict[str, list[MappedPath]] | None = None) -> DataFrame:
+                 paths: dict[str, list[MappedPath]] | None = None,
+                 current_docs: dict[str, DataFrame] | None = None) -> DataFrame:
     """One row per routed key that has a current document for its route.
 
     Columns: tpt_id_key, doc_type, trial_year, route and ``results``, a map
     from each rule of the route to its stored result (NULL when unscored).
+    ``current_docs`` may hold the already staged current documents per table.
     """
     paths = paths if paths is not None else mapped_paths(inputs.mappings)
     field = "entry_input" if with_input else "entry"
@@ -80,8 +99,11 @@ def score_routed(routed: DataFrame, inputs: Inputs, with_input: bool = False,
         route = rules[0].route
         wanted = routed.where(F.col("route") == route) \
             .select("tpt_id_key", "doc_type", "trial_year", "route")
-        responses = wl.restrict_to_keys(inputs.responses(table), wanted)
-        current = current_documents(responses, table).join(wanted, "tpt_id_key")
+        if current_docs is not None:
+            current = current_docs[table].join(wanted, "tpt_id_key")
+        else:
+            responses = wl.restrict_to_keys(inputs.responses(table), wanted)
+            current = current_documents(responses, table).join(wanted, "tpt_id_key")
         scored = score_documents(current, list(rules), paths, inputs.weights, (field,))
         results = F.map_from_arrays(
             F.array(*[F.lit(r.name) for r in rules]),
@@ -151,8 +173,9 @@ def run_worklist(routed: DataFrame, inputs: Inputs, run_ts: datetime, out_dir: s
     routed.write.mode("overwrite").parquet(worklist_path)
     routed_w = spark.read.schema(routed.schema).parquet(worklist_path)
 
-    records = offload_oversized(build_records(score_routed(routed_w, inputs, with_input=True),
-                                              run_id))
+    staged = stage_current_documents(routed_w, inputs, os.path.join(out_dir, f"run_id={run_id}"))
+    records = offload_oversized(build_records(
+        score_routed(routed_w, inputs, with_input=True, current_docs=staged), run_id))
     records_path = results_path or os.path.join(out_dir, "results")
     sinks.write_results(records.drop("input_bytes", "offloaded"), records_path)
     stored = sinks.read_results(spark, records_path).where(F.col("run_id") == run_id)
