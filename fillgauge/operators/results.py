@@ -214,3 +214,38 @@ def validate_result_history(history: DataFrame) -> DataFrame:
     per_entry = e.select("tpt_id_key", "timestamp", "rule",
                          F.explode(F.filter(checks, lambda x: x.isNotNull())).alias("problem"))
     return bad_ts.unionByName(per_entry).distinct()
+
+
+# Reference SQL (DuckDB dialect) of the history jobs: timestamps are read as
+# seconds plus a count of milliseconds, exact repeats count once.
+
+_HISTORY_CTE = r"""
+WITH h AS (SELECT DISTINCT ON (tpt_id_key, "timestamp") * FROM score_history),
+p AS (SELECT *,
+        epoch_ms(try_strptime(regexp_extract("timestamp",
+              '^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.(\d+))?Z$', 1), '%Y-%m-%dT%H:%M:%S'))
+        + coalesce(TRY_CAST(nullif(regexp_extract("timestamp",
+              '^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.(\d+))?Z$', 3), '') AS BIGINT), 0)
+        AS inst
+      FROM h)
+"""
+
+UPSERT_CURRENT_SCORES_SQL = _HISTORY_CTE + """
+SELECT tpt_id_key, "timestamp", run_id, doc_type, trial_year,
+       CAST(cardinality(results) AS INTEGER) AS rule_count,
+       CAST(len(list_filter(map_values(results), lambda v: v IS NOT NULL)) AS INTEGER)
+         AS scored_count
+FROM (SELECT *, row_number() OVER (PARTITION BY tpt_id_key
+                                   ORDER BY inst DESC NULLS LAST, "timestamp" DESC,
+                                            run_id DESC NULLS LAST) AS rn FROM p)
+WHERE rn = 1
+"""
+
+LATEST_RESULTS_SQL = _HISTORY_CTE + """
+SELECT tpt_id_key, CAST(rn AS INTEGER) AS rank, trial_year, "timestamp", doc_type, run_id,
+       CAST(cardinality(results) AS INTEGER) AS n_entries
+FROM (SELECT *, row_number() OVER (PARTITION BY tpt_id_key
+                                   ORDER BY trial_year DESC NULLS LAST, inst DESC NULLS LAST,
+                                            "timestamp" DESC) AS rn FROM p)
+WHERE rn <= 3
+"""
