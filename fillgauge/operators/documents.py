@@ -90,13 +90,6 @@ def key_mismatch(unwrapped: DataFrame, table: str) -> DataFrame:
     )
 
 
-def view_struct(doc: Column, rule: Rule) -> Column:
-    """The rule's view of a document as one struct, fields in view order."""
-    if rule.view is None:
-        return doc
-    return F.struct(*[doc[f].alias(f) for f in rule.view_fields()])
-
-
 def project_view_columns(current: DataFrame, rule: Rule) -> DataFrame:
     """One row per key: the requested key and every field of the view."""
     return current.select("tpt_id_key", *[F.col("doc")[f].alias(f) for f in rule.view_fields()])

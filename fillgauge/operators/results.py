@@ -22,13 +22,6 @@ OFFLOAD_LIMIT_BYTES = 409_600
 RULE_VERSIONS = {r.name: r.version for r in RULES}
 
 
-def input_bytes(results: Column) -> Column:
-    """Total UTF-8 byte length of the inputs of a result map."""
-    return F.aggregate(F.map_values(results), F.lit(0).cast("bigint"),
-                       lambda a, v: a + F.coalesce(F.octet_length(v["input"]), F.lit(0))
-                       .cast("bigint"))
-
-
 def restored_inputs(df: DataFrame) -> DataFrame:
     """Add ``_inputs``: map rule -> original input, from compressed_input or inline."""
     blob_map = F.from_json(zlib_decompress_text(F.col("compressed_input")), "map<string,string>")

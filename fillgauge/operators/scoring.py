@@ -205,16 +205,6 @@ def score_documents(current: DataFrame, rules: list[Rule], paths: dict[str, list
     return joined.select(*current.columns, *results)
 
 
-def entry_struct(result: Column, rule: Rule, with_input: bool) -> Column:
-    """The stored form of one rule's result: NULL when the rule is unscored."""
-    fields = [F.lit(rule.version).alias("version"), result["earned"].alias("earned"),
-              result["possible"].alias("possible"), result["score"].alias("score"),
-              result["missing"].alias("missing_fields")]
-    if with_input:
-        fields.append(result["input"].alias("input"))
-    return F.when(result["possible"].isNotNull(), F.struct(*fields))
-
-
 # Reference SQL (DuckDB dialect) of rule TDCompleteness_0 over the current
 # trial descriptions: one slot expression per leaf of the status-0 view,
 # summed per mapped label, weighted by context and waived by keyword.
