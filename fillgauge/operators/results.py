@@ -242,3 +242,30 @@ FROM (SELECT *, row_number() OVER (PARTITION BY tpt_id_key
                                             "timestamp" DESC) AS rn FROM p)
 WHERE rn <= 3
 """
+
+_CURRENT_ENTRIES_CTE = _HISTORY_CTE + """,
+cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tpt_id_key
+                                   ORDER BY inst DESC NULLS LAST, "timestamp" DESC,
+                                            run_id DESC NULLS LAST) AS rn FROM p) WHERE rn = 1),
+e AS (SELECT * FROM (SELECT tpt_id_key, doc_type, trial_year, unnest(map_keys(results)) AS rule,
+                            unnest(map_values(results)) AS v FROM cur) WHERE v IS NOT NULL)
+"""
+
+MISSING_FIELD_FREQUENCY_SQL = _CURRENT_ENTRIES_CTE + """,
+scored AS (SELECT rule, count(DISTINCT tpt_id_key) AS scored FROM e GROUP BY rule),
+miss AS (SELECT rule, label, count(DISTINCT tpt_id_key) AS documents
+         FROM (SELECT rule, tpt_id_key, unnest(v.missing_fields) AS label FROM e)
+         GROUP BY rule, label)
+SELECT rule, label, documents, scored, CAST(documents AS DOUBLE) / scored AS share
+FROM miss JOIN scored USING (rule)
+"""
+
+COMPLETENESS_BY_CONTEXT_SQL = _CURRENT_ENTRIES_CTE + """
+SELECT rule, doc_type, substring(tpt_id_key, 1, 1) AS indication,
+       CASE WHEN substring(tpt_id_key, 2, 1) IN ('R', 'A', 'D') THEN substring(tpt_id_key, 2, 1)
+            ELSE 'TT' END AS trial,
+       trial_year, count(*) AS n, avg(CAST(v.score AS DOUBLE)) AS mean_score,
+       min(CAST(v.score AS DOUBLE)) AS min_score, max(CAST(v.score AS DOUBLE)) AS max_score,
+       avg(CAST(v.possible AS DOUBLE)) AS mean_possible
+FROM e GROUP BY ALL
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import math
 import os
 
 import duckdb
@@ -28,10 +29,8 @@ def norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
-    if isinstance(v, float):
-        return round(v, 6)
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
@@ -49,11 +48,29 @@ def rows_of_sql(con, sql: str) -> list:
     return sorted((tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return round(v, 3)
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(df, con, sql: str, ordered: bool = False) -> None:
+    """Same rows (as multisets unless ``ordered``); floats compare to 1e-9."""
     got = [tuple(norm(x) for x in r) for r in df.collect()]
     want = [tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()]
     if not ordered:
-        got, want = sorted(got, key=repr), sorted(want, key=repr)
+        got = sorted(got, key=lambda r: repr(_coarse(r)))
+        want = sorted(want, key=lambda r: repr(_coarse(r)))
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from SQL"
     for g, w in zip(got, want):
-        assert g == w, f"first difference:\n spark {g}\n sql   {w}"
+        assert _close(g, w), f"first difference:\n spark {g}\n sql   {w}"
