@@ -44,7 +44,8 @@ def _responses(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 
 def _naive_utc(ts: datetime) -> datetime:
-    return ts.astimezone(timezone.utc).replace(tzinfo=None) if ts.tzinfo else ts
+    """``ts`` as an aware UTC instant; a naive value is taken to be UTC."""
+    return ts.astimezone(timezone.utc) if ts.tzinfo else ts.replace(tzinfo=timezone.utc)
 
 
 # --------------------------------------------------------------- work list
