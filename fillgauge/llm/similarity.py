@@ -60,6 +60,13 @@ def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (keys >> np.uint64(_BITS)).astype(np.int64), keys & np.uint64((1 << _BITS) - 1)
 
 
+def _signatures(rows: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
+    """A number for each of n rows that equal sets share."""
+    bounds = np.searchsorted(rows, np.arange(n + 1))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes), dtype=np.uint64)])
+    return mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
+
+
 def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches):
         for at in range(0, batch.num_rows, _ROWS):
@@ -79,16 +86,17 @@ def _dealt(batches: Iterator[pa.RecordBatch], fragments: int) -> Iterator[pa.Rec
 
     Each row holds a fragment's n-grams, by document: ``rows`` numbers the
     documents of the block, ``counts`` says how many n-grams each has here.  The
-    first fragment also carries the ids and the sizes of the whole sets.
+    first fragment also carries the ids, sizes and signatures of the whole sets.
     """
-    held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
+    held: list[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]] = []
     number = 0
 
     def deal() -> pa.RecordBatch:
-        bases = np.cumsum([0] + [len(ids) for ids, _, _ in held])
-        rows = np.concatenate([rows + base for (_, rows, _), base in zip(held, bases)])
-        hashes = np.concatenate([hashes for _, _, hashes in held])
-        ids = pa.concat_arrays([ids for ids, _, _ in held])
+        bases = np.cumsum([0] + [len(ids) for ids, *_ in held])
+        rows = np.concatenate([rows + base for (_, _, rows, _), base in zip(held, bases)])
+        hashes = np.concatenate([hashes for *_, hashes in held])
+        ids = pa.concat_arrays([ids for ids, *_ in held])
+        signatures = np.concatenate([signatures for _, signatures, *_ in held])
         fragment = (hashes >> np.uint64(_BITS - 32)) * np.uint64(fragments) >> np.uint64(32)
         order = np.argsort(fragment.astype(np.uint16 if fragments <= 1 << 16 else np.uint32), kind="stable")
         cuts = np.searchsorted(fragment[order], np.arange(1, fragments))
@@ -101,15 +109,16 @@ def _dealt(batches: Iterator[pa.RecordBatch], fragments: int) -> Iterator[pa.Rec
         return pa.RecordBatch.from_arrays(
             [
                 pa.array(np.arange(fragments, dtype=np.int32)), pa.array(np.full(fragments, TaskContext.get().partitionId() << 32 | number)),
-                first(ids), first(pa.array(np.bincount(rows, minlength=len(ids)))), _binary(parts), _binary(counts),
+                first(ids), first(pa.array(np.bincount(rows, minlength=len(ids)))), first(pa.array(signatures)), _binary(parts), _binary(counts),
                 _binary(np.split((hashes & np.uint64(0xFFFFFFFF))[order], cuts)),
             ],
-            ["fragment", "block", "ids", "sizes", "rows", "counts", "grams"],
+            ["fragment", "block", "ids", "sizes", "signatures", "rows", "counts", "grams"],
         )
 
     for batch in _small(batches):
-        held.append((batch.column("doc_id"), *_sets(batch.column("text"))))
-        if sum(len(rows) for _, rows, _ in held) >= _HELD:
+        rows, hashes = _sets(batch.column("text"))
+        held.append((batch.column("doc_id"), _signatures(rows, hashes, batch.num_rows), rows, hashes))
+        if sum(len(rows) for *_, rows in held) >= _HELD:
             yield deal()
             held.clear()
             number += 1
@@ -127,44 +136,40 @@ def _shared(table: pa.Table) -> pa.Table:
     twice = np.zeros(len(keys) + 1, bool)
     twice[1:-1] = keys[1:] >> np.uint64(32) == keys[:-1] >> np.uint64(32)
     shared = np.bincount((keys & np.uint64(0xFFFFFFFF))[twice[1:] | twice[:-1]].astype(np.int64), minlength=int(cuts[-1]))
-    return table.select(["block", "ids", "sizes", "rows"]).append_column("shared", _binary(np.split(shared, cuts[:-1])))
+    return table.select(["block", "ids", "sizes", "signatures", "rows"]).append_column("shared", _binary(np.split(shared, cuts[:-1])))
 
 
 def _summed(table: pa.Table) -> pa.Table:
     """Adds up the fragments of one block of documents."""
-    ids = pa.concat_arrays([c.flatten() for c in table.column("ids").chunks])
-    sizes = pa.concat_arrays([c.flatten() for c in table.column("sizes").chunks])
+    ids, sizes, signatures = (pa.concat_arrays([c.flatten() for c in table.column(name).chunks]) for name in ("ids", "sizes", "signatures"))
     total = np.zeros(len(ids), np.int64)
     for rows, shared in zip(_numbers(table.column("rows")), _numbers(table.column("shared"))):
         total[rows] += shared
-    return pa.table({"doc_id": ids, "size": sizes, "shared": pa.array(total)})
+    return pa.table({"doc_id": ids, "size": sizes, "signature": signatures, "shared": pa.array(total)})
 
 
 def set_sizes(documents: DataFrame) -> DataFrame:
-    """``doc_id``, the ``size`` of its set and how many of its n-grams are ``shared`` with other rows."""
+    """``doc_id``, the ``size`` and ``signature`` of its set and how many of its n-grams are ``shared`` with other rows."""
     kind = documents.schema["doc_id"].dataType.simpleString()
     fragments = shuffle_width(documents)
-    lists = f"block long, ids array<{kind}>, sizes array<long>, rows binary"
+    lists = f"block long, ids array<{kind}>, sizes array<long>, signatures array<long>, rows binary"
     return (
         documents.select("doc_id", "text")
         .mapInArrow(lambda batches: _dealt(batches, fragments), f"fragment int, {lists}, counts binary, grams binary")
         .groupBy("fragment").applyInArrow(_shared, f"{lists}, shared binary")
-        .groupBy("block").applyInArrow(_summed, f"doc_id {kind}, size long, shared long")
+        .groupBy("block").applyInArrow(_summed, f"doc_id {kind}, size long, signature long, shared long")
     )
 
 
 def _cut_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's n-grams in PARTS fragments, and a signature that equal sets share."""
+    """Each document's n-grams in PARTS fragments."""
     for batch in _small(batches):
         rows, hashes = _sets(batch.column("text"))
-        bounds = np.searchsorted(rows, np.arange(batch.num_rows + 1))
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes), dtype=np.uint64)])
-        signature = mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64))
         part = rows * PARTS + (hashes >> np.uint64(_BITS - 3)).astype(np.int64)
         cuts = np.searchsorted(part, np.arange(batch.num_rows * PARTS + 1))
         grams = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(hashes.astype(np.int64)))
         parts = pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1) * PARTS, pa.int32()), grams)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(signature.view(np.int64)), pa.array(np.diff(bounds)), parts], ["doc_id", "signature", "size", "parts"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.bincount(rows, minlength=batch.num_rows)), parts], ["node", "size", "parts"])
 
 
 def _alike(common: str, left: str, right: str) -> F.Column:
@@ -228,16 +233,18 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     ``component_id`` is the least doc_id that links lead to, itself included.
     Two documents link when they have at least ``ALIKE`` percent of all their
     distinct n-grams of ``RUN`` words in common; A-Z equals a-z.  Null and empty
-    texts have no n-grams and no links.  A null doc_id stays null and links nothing.
+    texts have no n-grams and no links.  Rows that share a doc_id have to be equal.
+    A null doc_id stays null and links nothing.
     """
     sizes = settled(set_sizes(documents))
     kind = documents.schema["doc_id"].dataType.simpleString()
-    maybe = sizes.where(F.expr(f"doc_id is not null and size > 0 and 100 * shared >= {ALIKE} * size")).select("doc_id").distinct()
-    sets = settled(
-        documents.select("doc_id", "text").join(maybe, "doc_id", "left_semi")
-        .mapInArrow(_cut_sets, f"doc_id {kind}, signature long, size long, parts array<array<long>>")
+    # Of equal sets only the one of least doc_id is compared.
+    copies = sizes.where(F.expr(f"doc_id is not null and size > 0 and 100 * shared >= {ALIKE} * size")).select("doc_id", "signature").distinct()
+    nodes = copies.groupBy("signature").agg(F.min("doc_id").alias("node"))
+    distinct = settled(
+        documents.select("doc_id", "text").join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        .mapInArrow(_cut_sets, f"node {kind}, size long, parts array<array<long>>")
     )
-    distinct = settled(sets.groupBy("signature").agg(F.min("doc_id").alias("node"), F.any_value("size").alias("size"), F.any_value("parts").alias("parts")))
     around = settled(_around_hubs(distinct))
 
     part = distinct.select("node", "size", F.posexplode("parts").alias("part", "grams"))
@@ -256,8 +263,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     others = members.unionByName(asking).groupBy("hub", "chunk").applyInArrow(_links_in_chunk, f"a {kind}, b {kind}")
 
     linked = components(compared.where("alike").select(F.col("node").alias("a"), F.col("hub").alias("b")).unionByName(others))
-    copies = sets.select("doc_id", "signature").distinct().join(distinct.select("signature", "node"), "signature")
-    found = copies.join(linked, "node", "left").select("doc_id", F.coalesce("component", "node").alias("component_id"))
+    found = copies.join(nodes, "signature").join(linked, "node", "left").select("doc_id", F.coalesce("component", "node").alias("component_id"))
     return sizes.select("doc_id", F.col("size").alias("n_shingles")).join(found, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
