@@ -27,6 +27,8 @@ PATTERNS = {
 ANY = r"""[A-Za-z0-9+/_=-]{16}|(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]"""
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 MIN_RATIO = 6.0
+#: Transitions from a character that count as much as what is known of all characters.
+PRIOR = 10.0
 MASK = "[secret]"
 
 _SPAN = "struct<start:int,kind:int,end:int,value:string>"
@@ -72,16 +74,19 @@ def _steps(value: Column) -> Column:
 def train(samples: DataFrame) -> list[float]:
     """The log-likelihood ratio of each transition between characters.
 
-    ``samples`` has ``value`` and ``is_random``.  Every transition counts once
-    more than it occurs.  The result's size depends on the alphabet alone.
+    ``samples`` has ``value`` and ``is_random``.  Where few transitions from a
+    character are known, the overall share of the next one decides.  The result's
+    size depends on the alphabet alone.
     """
     size = len(ALPHABET) + 2
     counts = {(r["is_random"], r["step"]): r["n"] for r in samples.where("value <> ''").select("is_random", F.explode(_steps(F.col("value"))).alias("step")).groupBy("is_random", "step").agg(F.count("*").alias("n")).collect()}
-    ratios = []
-    for before in range(size):
-        rows = {kind: [counts.get((kind, before * size + after), 0) + 1 for after in range(size)] for kind in (True, False)}
-        totals = {kind: sum(row) for kind, row in rows.items()}
-        ratios += [math.log(a / totals[True]) - math.log(b / totals[False]) for a, b in zip(rows[True], rows[False])]
+    chances = {}
+    for kind in (True, False):
+        table = [[counts.get((kind, before * size + after), 0) for after in range(size)] for before in range(size)]
+        total = sum(map(sum, table))
+        overall = [(sum(column) + 1) / (total + size) for column in zip(*table)]
+        chances[kind] = [(n + PRIOR * p) / (sum(row) + PRIOR) for row in table for n, p in zip(row, overall)]
+    ratios = [math.log(a / b) for a, b in zip(chances[True], chances[False])]
     return ratios
 
 

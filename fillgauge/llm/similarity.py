@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fillgauge.llm.components import components
+from fillgauge.llm.keyfilter import bit_table, may_hold
 from fillgauge.llm.storage import settled, shuffle_width
 from fillgauge.llm.words import NOT_SPACE, blocks, mix, row_of, runs_of, words_of
 
@@ -161,9 +162,10 @@ def set_sizes(documents: DataFrame) -> DataFrame:
     )
 
 
-def _cut_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's n-grams in PARTS fragments."""
-    for batch in _small(batches):
+def _cut_sets(batches: Iterator[pa.RecordBatch], wanted: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The n-grams of documents whose ``key`` the bit table lets through, in PARTS fragments."""
+    for whole in _small(batches):
+        batch = whole.filter(pa.array(may_hold(wanted, whole.column("key").to_numpy().view(np.uint64))))
         rows, hashes = _sets(batch.column("text"))
         part = rows * PARTS + (hashes >> np.uint64(_BITS - 3)).astype(np.int64)
         cuts = np.searchsorted(part, np.arange(batch.num_rows * PARTS + 1))
@@ -241,9 +243,11 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     # Of equal sets only the one of least doc_id is compared.
     copies = sizes.where(F.expr(f"doc_id is not null and size > 0 and 100 * shared >= {ALIKE} * size")).select("doc_id", "signature").distinct()
     nodes = copies.groupBy("signature").agg(F.min("doc_id").alias("node"))
+    wanted = bit_table(nodes.select(F.xxhash64("node").alias("key")), "key", 20)
     distinct = settled(
-        documents.select("doc_id", "text").join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        .mapInArrow(_cut_sets, f"node {kind}, size long, parts array<array<long>>")
+        documents.select("doc_id", "text", F.xxhash64("doc_id").alias("key"))
+        .mapInArrow(lambda batches: _cut_sets(batches, wanted), f"node {kind}, size long, parts array<array<long>>")
+        .join(nodes.select("node"), "node", "left_semi").dropDuplicates(["node"])
     )
     around = settled(_around_hubs(distinct))
 
