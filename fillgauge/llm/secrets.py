@@ -74,15 +74,16 @@ def _steps(value: Column) -> Column:
 def train(samples: DataFrame) -> list[float]:
     """The log-likelihood ratio of each transition between characters.
 
-    ``samples`` has ``value`` and ``is_random``.  Where few transitions from a
-    character are known, the overall share of the next one decides.  The result's
+    ``samples`` has ``value`` and ``is_random``.  A transition seen
+    once doesn't count, as it may come from a secret among the identifiers.  Where
+    few from a character are known, the overall share of the next one decides.  The result's
     size depends on the alphabet alone.
     """
     size = len(ALPHABET) + 2
     counts = {(r["is_random"], r["step"]): r["n"] for r in samples.where("value <> ''").select("is_random", F.explode(_steps(F.col("value"))).alias("step")).groupBy("is_random", "step").agg(F.count("*").alias("n")).collect()}
     chances = {}
     for kind in (True, False):
-        table = [[counts.get((kind, before * size + after), 0) for after in range(size)] for before in range(size)]
+        table = [[max(0, counts.get((kind, before * size + after), 0) - 1) for after in range(size)] for before in range(size)]
         total = sum(map(sum, table))
         overall = [(sum(column) + 1) / (total + size) for column in zip(*table)]
         chances[kind] = [(n + PRIOR * p) / (sum(row) + PRIOR) for row in table for n, p in zip(row, overall)]
