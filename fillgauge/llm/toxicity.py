@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fillgauge.llm.storage import settled
 from fillgauge.llm.words import LETTERS, blocks, row_of, words_of
 
 #: Lengths in bytes of the word beginnings that count as features.
@@ -55,54 +56,72 @@ def _counted(rows: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.nda
     return rows[at], features[at], np.diff(np.append(at, len(rows)))
 
 
-def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's distinct features and counts."""
+def _seen_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many toxic and other texts of a block each feature stands."""
     for batch in blocks(batches):
-        rows, features, counts = _counted(*_features(batch.column("text")))
-        cuts = np.searchsorted(rows, np.arange(1, batch.num_rows))
-        lists = [[x.tobytes() for x in np.split(values, cuts)] for values in (features, np.minimum(counts, 65535).astype(np.uint16))]
-        yield pa.RecordBatch.from_arrays([batch.column("toxic"), *(pa.array(x, pa.binary()) for x in lists)], ["toxic", "features", "counts"])
+        rows, features, _ = _counted(*_features(batch.column("text")))
+        known, place = np.unique(features, return_inverse=True)
+        is_toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(bool)[rows]
+        toxic, every = np.bincount(place[is_toxic], minlength=len(known)), np.bincount(place, minlength=len(known))
+        yield pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), pa.array(toxic), pa.array(every - toxic)], ["feature", "toxic", "other"])
 
 
-def _chosen(toxic: np.ndarray, other: np.ndarray, n_toxic: int, n_other: int, prior: float) -> np.ndarray:
+def _chosen(sample: DataFrame, n_toxic: int, n_other: int, prior: float) -> np.ndarray:
     """The features whose share of toxic texts most exceeds their share of clean ones.
 
     The share of clean texts follows from unlabelled ones by taking out the toxic part.
     """
-    found, in_toxic = np.unique(toxic, return_counts=True)
-    found, in_toxic = found[in_toxic >= 2], in_toxic[in_toxic >= 2]
-    seen, in_other = np.unique(other, return_counts=True)
-    at = np.minimum(np.searchsorted(seen, found), max(0, len(seen) - 1))
-    in_other = np.where(seen[at] == found, in_other[at], 0) if len(seen) else np.zeros(len(found))
-    p = in_toxic / n_toxic
-    clean = np.maximum(0, in_other / max(1, n_other) - prior * p) / (1 - prior)
-    lift = np.log(p / (clean + 0.5 / max(1, n_other)))
-    best = np.lexsort((found, -p * lift))
-    return np.sort(found[best[lift[best] > 1][:FEATURES]])
+    seen = sample.mapInArrow(_seen_in, "feature long, toxic long, other long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    share = F.col("toxic") / n_toxic
+    clean = F.greatest(F.lit(0.0), F.col("other") / max(1, n_other) - prior * share) / (1 - prior)
+    lift = F.log(share / (clean + 0.5 / max(1, n_other)))
+    best = seen.where("toxic > 2").withColumns({"share": share, "lift": lift}).where("lift > 1").orderBy(F.desc(F.col("share") * F.col("lift")), "feature").limit(FEATURES)
+    return np.sort(np.array([r["feature"] for r in best.select("feature").collect()], np.int64).view(np.uint64))
+
+
+def _known(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, place in ``features`` and logarithmic count of each of them in the texts."""
+    low = np.uint64((1 << _INDEX_BITS) - 1)
+    may_be = np.zeros(1 << _INDEX_BITS, bool)
+    may_be[features & low] = True
+    rows, found = _features(texts)
+    maybe = may_be[found & low]
+    rows, found, counts = _counted(rows[maybe], found[maybe])
+    if not len(features):
+        return rows, rows, counts
+    at = np.minimum(np.searchsorted(features, found), len(features) - 1)
+    same = features[at] == found
+    return rows[same], at[same], np.log1p(counts[same])
 
 
 def fit(toxic: DataFrame, unlabelled: DataFrame, prior: float, steps: int = 400) -> Model:
     """A linear classifier from two bounded samples with a ``text`` column each.
 
     ``prior``: the share of toxic texts among unlabelled ones.  Without toxic
-    texts every score is the prior.
+    texts every score is the prior.  The driver only sees the chosen features.
     """
     prior = float(np.clip(prior, 1e-3, 0.5))
     base = float(np.log(prior / (1 - prior)))
-    both = toxic.select(F.lit(True).alias("toxic"), "text").unionByName(unlabelled.select(F.lit(False).alias("toxic"), "text"))
-    sample = both.mapInArrow(_sampled, "toxic boolean, features binary, counts binary").toArrow()
-    is_toxic = np.array(sample.column("toxic").to_pylist(), bool)
-    hashes = [np.frombuffer(x, np.uint64) for x in sample.column("features").to_pylist()]
-    counts = [np.frombuffer(x, np.uint16) for x in sample.column("counts").to_pylist()]
-    if not is_toxic.any():
+    sample = settled(toxic.select(F.lit(True).alias("toxic"), "text").unionByName(unlabelled.select(F.lit(False).alias("toxic"), "text")))
+    sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    if not sizes.get(True):
         return Model(np.zeros(0, np.uint64), np.zeros(0), base)
-    joined = lambda which: np.concatenate([np.zeros(0, np.uint64), *(h for h, t in zip(hashes, is_toxic) if t == which)])
-    features = _chosen(joined(True), joined(False), int(is_toxic.sum()), int((~is_toxic).sum()), prior)
-    x = np.zeros((len(hashes), len(features)), np.float32)
-    for row, (h, n) in enumerate(zip(hashes, counts)):
-        at = np.minimum(np.searchsorted(features, h), max(0, len(features) - 1))
-        known = features[at] == h if len(features) else np.zeros(len(h), bool)
-        x[row, at[known]] = np.log1p(n[known])
+    features = _chosen(sample, sizes[True], sizes.get(False, 0), prior)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            rows, at, counts = _known(batch.column("text"), features)
+            values = np.zeros((batch.num_rows, len(features)), np.float32)
+            values[rows, at] = counts
+            filled = [np.flatnonzero(v) for v in values]
+            lists = [pa.array([x.tolist() for x in filled], pa.list_(pa.int32())), pa.array([v[x].tolist() for v, x in zip(values, filled)], pa.list_(pa.float32()))]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), *lists], ["toxic", "at", "counts"])
+
+    examples = sample.mapInArrow(counted, "toxic boolean, at array<int>, counts array<float>").toArrow()
+    is_toxic = np.array(examples.column("toxic").to_pylist(), bool)
+    x = np.zeros((len(is_toxic), len(features)), np.float32)
+    for row, (at, counts) in enumerate(zip(examples.column("at"), examples.column("counts"))):
+        x[row, np.asarray(at.values)] = np.asarray(counts.values)
 
     # Adam on the corrected risk with the logistic loss; the last weight is the bias.
     x = np.hstack([x, np.ones((len(x), 1), np.float32)])
@@ -130,18 +149,9 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every row; a null text scores as an empty one."""
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        low = np.uint64((1 << _INDEX_BITS) - 1)
-        known = np.zeros(1 << _INDEX_BITS, bool)
-        known[model.features & low] = True
         for batch in blocks(batches):
-            total = np.full(batch.num_rows, model.bias)
-            if len(model.features):
-                rows, features = _features(batch.column("text"))
-                maybe = known[features & low]
-                rows, features, counts = _counted(rows[maybe], features[maybe])
-                at = np.minimum(np.searchsorted(model.features, features), len(model.features) - 1)
-                same = model.features[at] == features
-                np.add.at(total, rows[same], model.weights[at[same]] * np.log1p(counts[same]))
+            rows, at, counts = _known(batch.column("text"), model.features)
+            total = model.bias + np.bincount(rows, model.weights[at] * counts if len(at) else None, batch.num_rows)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(1 / (1 + np.exp(-np.clip(total, -700, 700))))], ["doc_id", "score"])
 
     return documents.select("doc_id", "text").mapInArrow(scored, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, score double")
