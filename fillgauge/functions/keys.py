@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fillgauge.functions.text import strip_white_space
 
-WELL_FORMED_KEY_PATTERN = r"^[A-Z0-9]{10}$|^[A-Z0-9]{12}$|^[A-Z0-9]{14}$"
+WELL_FORMED_KEY_PATTERN = r"^(?:[A-Z0-9]{10}|[A-Z0-9]{12}|[A-Z0-9]{14})\z"
 
 # Trial types that carry their own weights; every other type is local.
 GLOBAL_TRIAL_TYPES = ("R", "A", "D")

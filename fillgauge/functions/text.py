@@ -17,7 +17,7 @@ NON_BLANK_PATTERN = "[^" + WHITE_SPACE_CLASS + "]"
 EDGE_BLANK_PATTERN = "^[" + WHITE_SPACE_CLASS + "]+|[" + WHITE_SPACE_CLASS + "]+$"
 
 ISO_MILLIS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
-ISO_MILLIS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$"
+ISO_MILLIS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z\z"
 RUN_ID_FORMAT = "yyyyMMdd_HHmmss"
 LOG_STAMP_FORMAT = "MMddyyyy_HHmmss"
 

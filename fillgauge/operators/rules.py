@@ -80,10 +80,6 @@ RULES_BY_TABLE: dict[str, tuple[Rule, ...]] = {
     t: tuple(r for r in RULES if r.table == t) for t in RESPONSE_ROOTS
 }
 
-# Largest mapping the scorer compiles into expressions; mappings are
-# configuration, so anything bigger is a broken input, not data.
-MAX_MAPPING_ROWS = 20_000
-
 
 def rules_frame(spark: SparkSession) -> DataFrame:
     """The rule set as a small table: rule, route, table, version, status."""
@@ -162,24 +158,14 @@ class MappedPath:
 def mapped_paths(mappings: DataFrame) -> dict[str, list[MappedPath]]:
     """In-view leaf and container paths of each rule, for compiling the scorer.
 
-    The mapping is a configuration table of a few hundred rows; its size is
-    checked before it is brought to the driver, where each path is
-    classified against the rule's schema exactly as ``load_attribute_mappings``
-    does.
+    Only paths that the rule's document schema has reach the driver, however
+    many rows the mapping holds.
     """
-    rows = mappings.select("rule", "path", "label").distinct() \
-        .limit(MAX_MAPPING_ROWS + 1).collect()
-    if len(rows) > MAX_MAPPING_ROWS:
-        raise ValueError(f"attribute mapping has more than {MAX_MAPPING_ROWS} rows")
-    kinds = {r.name: dict(schema_paths(r.document_type)) for r in RULES}
+    rows = (load_attribute_mappings(mappings)
+            .where(F.col("in_view") & (F.col("kind") != "absent")).collect())
     out: dict[str, list[MappedPath]] = {r.name: [] for r in RULES}
     for row in sorted(rows, key=lambda x: (x.rule, x.path)):
-        if row.rule not in out:
-            continue
-        rel = row.path.split(".", 1)[1] if "." in row.path else ""
-        kind = kinds[row.rule].get(rel, "absent")
-        if kind != "absent" and RULES_BY_NAME[row.rule].reads(rel.split(".", 1)[0]):
-            out[row.rule].append(MappedPath(row.path, row.label, rel, kind))
+        out[row.rule].append(MappedPath(row.path, row.label, row.rel_path, row.kind))
     return out
 
 

@@ -79,10 +79,12 @@ def scoring_latency(changes: DataFrame) -> DataFrame:
 def window_overlap_cost(changes: DataFrame) -> DataFrame:
     """Per run: rows and keys it sees, and keys the run before it also saw.
 
+    Rows without a key count as seen rows only.
+
     Distinct (run, key) pairs are shuffled on both columns, so even a key
     that dominates the log is spread over all the runs that see it.
     """
-    c = changes.where(F.col("create_date").isNotNull() & F.col("tpt_id_key").isNotNull())
+    c = changes.where(F.col("create_date").isNotNull())
     seen = c.select("tpt_id_key", F.explode(_seen_runs(
         F.col("loaded_at"), covering_runs_us(F.col("create_date")))).alias("run_us"))
     pairs = seen.groupBy("run_us", "tpt_id_key").agg(F.count(F.lit(1)).alias("rows"))
@@ -92,7 +94,7 @@ def window_overlap_cost(changes: DataFrame) -> DataFrame:
         .join(prior, ["tpt_id_key", "_prev_us"], "left")
     return marked.groupBy("run_us").agg(
         F.sum("rows").alias("rows_seen"),
-        F.count(F.lit(1)).alias("keys"),
+        F.count("tpt_id_key").alias("keys"),
         F.count("_hit").alias("repeated_keys"),
     ).select(F.timestamp_micros("run_us").alias("run_ts"), "rows_seen", "keys", "repeated_keys")
 
@@ -131,10 +133,10 @@ FROM (SELECT create_date, (epoch_us(first_run) - epoch_us(create_date)) / 360000
 """
 
 WINDOW_OVERLAP_COST_SQL = _RUNS_CTE + """,
-seen AS (SELECT run_ts, tpt_id_key FROM cov WHERE loaded_at <= run_ts AND tpt_id_key IS NOT NULL),
+seen AS (SELECT run_ts, tpt_id_key FROM cov WHERE loaded_at <= run_ts),
 pairs AS (SELECT DISTINCT run_ts, tpt_id_key FROM seen)
 SELECT p.run_ts, (SELECT count(*) FROM seen s WHERE s.run_ts = p.run_ts) AS rows_seen,
-       count(*) AS keys,
+       count(p.tpt_id_key) AS keys,
        count(*) FILTER (WHERE EXISTS (
          SELECT 1 FROM pairs q WHERE q.tpt_id_key = p.tpt_id_key
            AND q.run_ts = p.run_ts - to_hours(CASE WHEN hour(p.run_ts) = 0 THEN 4 ELSE 5 END)))

@@ -161,7 +161,7 @@ def run_worklist(routed: DataFrame, inputs: Inputs, run_ts: datetime, out_dir: s
     """Score a routed work list and write records, audits and counts.
 
     Records go to ``results_path`` (default ``out_dir/results``) partitioned
-    by run_id and doc_type; rewriting a run replaces only its partitions.
+    by run_id and doc_type; rewriting a run replaces all its records.
     Records over the store limit are offloaded.  Audit rows are written as
     headerless CSV per kind under ``out_dir/audit/<MMddyyyy_HHmmss>``.
     """
@@ -177,7 +177,7 @@ def run_worklist(routed: DataFrame, inputs: Inputs, run_ts: datetime, out_dir: s
     records = offload_oversized(build_records(
         score_routed(routed_w, inputs, with_input=True, current_docs=staged), run_id))
     records_path = results_path or os.path.join(out_dir, "results")
-    sinks.write_results(records.drop("input_bytes", "offloaded"), records_path)
+    sinks.write_results(records.drop("input_bytes", "offloaded"), records_path, run_id)
     stored = sinks.read_results(spark, records_path).where(F.col("run_id") == run_id)
 
     audit = audit_ops.run_audit(routed_w, stored)
