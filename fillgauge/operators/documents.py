@@ -66,14 +66,13 @@ def payload_check(responses: DataFrame, table: str) -> DataFrame:
     """Every distinct response with whether its root list holds a document."""
     root = RESPONSE_ROOTS[table]
     lst = F.col("data")[root]
-    distinct = responses.dropDuplicates(["tpt_id_key", "fetched_at"])
-    return distinct.select(
+    return responses.select(
         F.lit(SOURCE_NAMES[table]).alias("source"),
         "tpt_id_key",
         "fetched_at",
         F.coalesce(F.size(lst) > 0, F.lit(False)).alias("has_payload"),
         F.when(lst.isNotNull(), F.size(lst)).alias("n_elements"),
-    )
+    ).dropDuplicates(["tpt_id_key", "fetched_at"])
 
 
 def key_mismatch(unwrapped: DataFrame, table: str) -> DataFrame:

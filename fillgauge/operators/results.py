@@ -75,8 +75,11 @@ def restore_offloaded(records: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- history
 
 def distinct_history(history: DataFrame) -> DataFrame:
-    """History with exact repeats once; rows equal in key and timestamp are copies."""
-    return history.dropDuplicates(["tpt_id_key", "timestamp"]) \
+    """History with exact repeats once; rows equal in key and timestamp are copies.
+
+    Dealt by key, so that windows per key need no further shuffle.
+    """
+    return history.repartition("tpt_id_key").dropDuplicates(["tpt_id_key", "timestamp"]) \
         .withColumn("instant_ms", history_instant_millis(F.col("timestamp")))
 
 
@@ -101,7 +104,7 @@ def current_records(history: DataFrame) -> DataFrame:
     order or batching, or twice, gives the same table.  It is computed
     with a per-key top-1 window, limited per partition before the shuffle.
     """
-    h = distinct_history(history)
+    h = history.withColumn("instant_ms", history_instant_millis(F.col("timestamp")))
     w = Window.partitionBy("tpt_id_key").orderBy(
         F.col("instant_ms").desc_nulls_last(), F.col("timestamp").desc(),
         F.col("run_id").desc_nulls_last())
@@ -160,17 +163,60 @@ def score_regressions(history: DataFrame, threshold: float = 5.0) -> DataFrame:
 
 
 def missing_field_frequency(history: DataFrame) -> DataFrame:
-    """Per rule and label: documents currently missing it, out of those scored."""
-    e = current_entries(history)
-    scored = e.groupBy("rule").agg(F.count_distinct("tpt_id_key").alias("scored"))
-    missing = (e.select("rule", "tpt_id_key",
-                        F.explode(F.array_distinct(F.col("v")["missing_fields"])).alias("label"))
-               .groupBy("rule", "label").agg(F.count_distinct("tpt_id_key").alias("documents")))
-    return missing.join(scored, "rule").select(
+    """Per rule and label: documents currently missing it, out of those scored.
+
+    One pass: each scored document counts once for its rule and once for each
+    label it misses.  A key has one current record, so plain counts suffice.
+    """
+    missing = F.coalesce(F.array_distinct(F.col("v")["missing_fields"]), F.array().cast("array<string>"))
+    counted = F.concat(
+        F.array(F.struct(F.lit(True).alias("whole"), F.lit(None).cast("string").alias("label"))),
+        F.transform(missing, lambda x: F.struct(F.lit(False).alias("whole"), x.alias("label"))))
+    counts = current_entries(history).select("rule", F.inline(counted)) \
+        .groupBy("rule", "whole", "label").agg(F.count(F.lit(1)).alias("documents"))
+    scored = F.max(F.when(F.col("whole"), F.col("documents"))).over(Window.partitionBy("rule"))
+    return counts.withColumn("scored", scored).where(~F.col("whole")).select(
         "rule", "label", "documents", "scored",
         (F.col("documents") / F.col("scored")).cast("double").alias("share"))
 
 
+def edit_effect(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each movement of a stored score with the edits made since the previous one.
+
+    Edits are first counted per key between neighbouring records, whatever
+    the rule.  A rule's interval is then a sum of a few such counts, so the
+    edits of a busy key are never sorted or held together.
+    """
+    h = distinct_history(history)
+    per_rule = Window.partitionBy("tpt_id_key", "rule").orderBy("instant_ms", "timestamp")
+    score = F.col("v")["score"].cast("double")
+    moves = (h.select("tpt_id_key", "timestamp", "instant_ms", F.explode("results").alias("rule", "v"))
+             .where(F.col("v").isNotNull())
+             .select("tpt_id_key", "rule", "timestamp", "instant_ms",
+                     F.lag("timestamp").over(per_rule).alias("previous_timestamp"),
+                     F.lag("instant_ms").over(per_rule).alias("previous_ms"),
+                     (score - F.lag(score).over(per_rule)).alias("delta"))
+             .where(F.col("previous_timestamp").isNotNull()))
+    instants = h.groupBy("tpt_id_key").agg(F.array_sort(F.collect_set("instant_ms")).alias("instants"))
+    edits = changes.where(F.col("tpt_id_key").isNotNull() & F.col("create_date").isNotNull()) \
+        .select("tpt_id_key", "create_date").distinct()
+    next_record = F.array_min(F.filter(
+        "instants", lambda i: i * 1000 >= F.unix_micros("create_date")))
+    counts = (edits.join(instants, "tpt_id_key")
+              .select("tpt_id_key", "create_date", next_record.alias("until_ms"))
+              .where(F.col("until_ms").isNotNull())
+              .groupBy("tpt_id_key", "until_ms")
+              .agg(F.count(F.lit(1)).alias("n"), F.max("create_date").alias("last"))
+              .groupBy("tpt_id_key").agg(F.collect_list(F.struct("until_ms", "n", "last")).alias("counts")))
+    between = F.filter("counts", lambda c: (c["until_ms"] > F.col("previous_ms"))
+                       & (c["until_ms"] <= F.col("instant_ms")))
+    return (moves.join(counts, "tpt_id_key", "left").withColumn("between", between)
+            .select("tpt_id_key", "rule", "timestamp", "previous_timestamp", "delta",
+                    F.coalesce(F.aggregate("between", F.lit(0).cast("bigint"), lambda a, c: a + c["n"]),
+                               F.lit(0)).cast("bigint").alias("edits"),
+                    F.array_max(F.transform("between", lambda c: c["last"])).alias("last_edit")))
+
+
 def completeness_by_context(history: DataFrame) -> DataFrame:
     """Current scores by rule, document type, indication, trial type and year."""
     e = current_entries(history)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from fillgauge.functions import keys
+from fillgauge.operators.common import broadcast_if_small
 from fillgauge.sources.schemas import DOCUMENT_TYPES, RESPONSE_ROOTS
 
 
@@ -267,7 +268,7 @@ def rule_context(registry: DataFrame, weights: DataFrame) -> DataFrame:
         keys.region(k).alias("region"),
         keys.trial_type(k).alias("trial"),
     )
-    return (ctx.join(F.broadcast(contexts), ["region", "trial", "indication"], "left")
+    return (ctx.join(broadcast_if_small(contexts), ["region", "trial", "indication"], "left")
             .select("tpt_id_key", "indication", "region", "trial",
                     F.coalesce("has_weights", F.lit(False)).alias("has_weights")))
 

@@ -65,16 +65,17 @@ def score_decimal(earned: Column, possible: Column) -> Column:
     """100 × earned / possible rounded half up to 4 places, as decimal(7,4).
 
     The rounding is floor((2·10^6·earned + possible) / (2·possible)) units of
-    0.0001 in decimal arithmetic, exact for any integer earned and possible.
+    0.0001.  The remainder is taken off first: a decimal quotient is rounded to
+    six places, which could lift a value just below a whole number.
     """
-    units = F.floor((F.lit(2000000) * earned + possible).cast("decimal(38,0)")
-                    / (F.lit(2) * possible).cast("decimal(38,0)"))
+    doubled = (F.lit(2) * possible).cast("decimal(38,0)")
+    total = (F.lit(2000000) * earned + possible).cast("decimal(38,0)")
+    units = F.floor((total - F.pmod(total, doubled)) / doubled)
     return (units.cast("decimal(18,0)") * F.lit(Decimal("0.0001"))).try_cast("decimal(7,4)")
 
 
 def score_decimal_sql(earned: str, possible: str) -> str:
-    units = (f"floor(CAST(2000000 * {earned} + {possible} AS DECIMAL(38,0)) / "
-             f"CAST(2 * {possible} AS DECIMAL(38,0)))")
+    units = f"((2000000L * {earned} + {possible}) div (2L * {possible}))"
     return f"try_cast(CAST({units} AS DECIMAL(18,0)) * 0.0001BD AS DECIMAL(7,4))"
 
 

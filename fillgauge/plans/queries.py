@@ -8,10 +8,11 @@ Parameters have the defaults of the scheduled production runs.
 
 from __future__ import annotations
 
+import functools
 import os
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fillgauge.operators import audit as audit_ops
@@ -22,13 +23,12 @@ from fillgauge.operators import rules as rule_ops
 from fillgauge.operators import schedule, worklist as wl
 from fillgauge.operators.rules import PROTOCOL, TD_STATUS0, TD_STATUS1, TRIAL
 from fillgauge.plans import runs
-from fillgauge.plans.backfill import resumable_backfill as run_batches
+from fillgauge.plans.backfill import open_backfill, resumable_backfill as run_batches
 from fillgauge.plans.scored import score_all
 from fillgauge.operators.scoring import score_decimal
-from fillgauge.plans.workspace import job_dir
-from fillgauge.sources import sinks
+from fillgauge.plans.workspace import exists, job_dir, numbered_folders
 from fillgauge.sources.backfill import backfill_key_report
-from fillgauge.sources.tables import read_table
+from fillgauge.sources.tables import read_responses, read_scores, read_table
 
 DEFAULT_RUN_TS = datetime(2024, 1, 16, 5, 0, 0, tzinfo=timezone.utc)
 DEFAULT_BACKFILL_YEAR = 2022
@@ -39,8 +39,9 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def _responses(spark: SparkSession, base: str) -> dict[str, DataFrame]:
-    return {t: _t(spark, base, t) for t in ("td_responses", "protocol_responses",
-                                          "trial_responses")}
+    """The response tables with no more of each document than its own key."""
+    return {t: read_responses(spark, base, t, ["tptIdKey"])
+            for t in ("td_responses", "protocol_responses", "trial_responses")}
 
 
 def _naive_utc(ts: datetime) -> datetime:
@@ -101,7 +102,11 @@ def expand_rules(spark, base):
 
 
 def attach_documents(spark, base):
-    routed = wl.route_documents(_whole_log_worklist(spark, base))
+    return _with_documents(spark, base, wl.route_documents(_whole_log_worklist(spark, base)))
+
+
+def _with_documents(spark, base, routed):
+    """Each scoring task of a routed work list and whether its document is there."""
     tasks = wl.expand_rules(routed)
     resp = _responses(spark, base)
     have = None
@@ -117,13 +122,9 @@ def attach_documents(spark, base):
 
 # --------------------------------------------------------------- documents
 
-def _unwrap(spark, base, table):
-    return doc_ops.unwrap_documents(_t(spark, base, table), table)
-
-
 def _unwrap_and_store(spark, base, table):
-    unwrapped = _unwrap(spark, base, table)
-    path = job_dir(spark, f"current_{table}", stable_key=os.path.abspath(base))
+    unwrapped = doc_ops.unwrap_documents(_t(spark, base, table), table)
+    path = job_dir(spark, f"current_{table}")
     unwrapped.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("tpt_id_key", "fetched_at", "outcome",
                                            "n_documents", "doc_key", "doc_position")
@@ -147,29 +148,31 @@ def response_payload_check(spark, base):
 
 
 def document_key_mismatch(spark, base):
-    parts = [doc_ops.key_mismatch(_unwrap(spark, base, t), t)
-             for t in ("td_responses", "protocol_responses", "trial_responses")]
+    parts = [doc_ops.key_mismatch(doc_ops.unwrap_documents(df, t), t)
+             for t, df in _responses(spark, base).items()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def _current(spark, base, table):
-    return doc_ops.current_documents(_t(spark, base, table), table)
+def _current(spark, base, rule):
+    """Current documents with the fields of the rule's view."""
+    responses = read_responses(spark, base, rule.table, rule.view_fields())
+    return doc_ops.current_documents(responses, rule.table)
 
 
 def project_td_status0(spark, base):
-    return doc_ops.project_view_columns(_current(spark, base, "td_responses"), TD_STATUS0)
+    return doc_ops.project_view_columns(_current(spark, base, TD_STATUS0), TD_STATUS0)
 
 
 def project_td_status1(spark, base):
-    return doc_ops.project_path_rows(_current(spark, base, "td_responses"), TD_STATUS1)
+    return doc_ops.project_path_rows(_current(spark, base, TD_STATUS1), TD_STATUS1)
 
 
 def project_protocol(spark, base):
-    return doc_ops.project_path_rows(_current(spark, base, "protocol_responses"), PROTOCOL)
+    return doc_ops.project_path_rows(_current(spark, base, PROTOCOL), PROTOCOL)
 
 
 def project_trial(spark, base):
-    return doc_ops.project_path_rows(_current(spark, base, "trial_responses"), TRIAL)
+    return doc_ops.project_path_rows(_current(spark, base, TRIAL), TRIAL)
 
 
 # ------------------------------------------------------------------- rules
@@ -202,7 +205,7 @@ def rule_context(spark, base):
 # ----------------------------------------------------------------- scoring
 
 def _score_all(spark, base, want, rules=None):
-    return score_all(_responses(spark, base), _t(spark, base, "attribute_mappings"),
+    return score_all(functools.partial(read_responses, spark, base), _t(spark, base, "attribute_mappings"),
                      _t(spark, base, "rule_weights"), want, rules)
 
 
@@ -260,6 +263,17 @@ def section_scores(spark, base):
                            .cast("double")).alias("score"))
 
 
+def rule_coverage_by_section(spark, base):
+    """Per rule, how many documents fill each section that they require, least filled first."""
+    required = section_scores(spark, base).where(F.col("possible") > 0)
+    share = F.col("complete") / F.col("documents")
+    return required.groupBy("rule", "section").agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.count(F.when(F.col("earned") == F.col("possible"), 1)).alias("complete")) \
+        .withColumn("share", share.cast("double")) \
+        .withColumn("skip_rank", F.rank().over(Window.partitionBy("rule").orderBy("share")))
+
+
 def _score_rule(spark, base, rule):
     s = _score_all(spark, base, ("earned", "possible", "score", "missing"), [rule])
     return s.select("tpt_id_key", "res.earned", "res.possible",
@@ -286,7 +300,6 @@ def score_trial(spark, base):
 
 def _whole_log_run(spark, base) -> runs.RunOutput:
     """A scoring run over every key of the change log, written once."""
-    inputs = runs.Inputs.from_folder(spark, base)
     routed = wl.route_documents(_whole_log_worklist(spark, base))
     return _run(spark, base, routed, DEFAULT_RUN_TS, "whole_log_run")
 
@@ -306,8 +319,7 @@ def build_result_records(spark, base):
 
 
 def audit_no_document(spark, base):
-    out = _whole_log_run(spark, base)
-    return audit_ops.audit_no_document(out.worklist, out.records)
+    return attach_documents(spark, base).where(~F.col("has_document")).select("tpt_id_key", "rule")
 
 
 def audit_no_score(spark, base):
@@ -315,8 +327,9 @@ def audit_no_score(spark, base):
 
 
 def audit_no_result(spark, base):
-    out = _whole_log_run(spark, base)
-    return audit_ops.audit_no_result(out.worklist, out.records)
+    routed = wl.route_documents(_whole_log_worklist(spark, base))
+    found = _with_documents(spark, base, routed).where("has_document")
+    return audit_ops.audit_no_result(routed, found)
 
 
 def audit_writes(spark, base):
@@ -330,7 +343,7 @@ def run_summary(spark, base):
 def offload_oversized(spark, base):
     hist = res_ops.distinct_history(_t(spark, base, "score_history")).drop("instant_ms")
     off = res_ops.offload_oversized(hist)
-    path = job_dir(spark, "offloaded_history", stable_key=os.path.abspath(base))
+    path = job_dir(spark, "offloaded_history")
     off.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("tpt_id_key", "timestamp", "input_bytes", "offloaded")
 
@@ -341,40 +354,53 @@ def restore_offloaded(spark, base):
 
 def latest_results(spark, base, n: int = 3, keys: list[str] | None = None):
     ks = None if keys is None else spark.createDataFrame([(k,) for k in keys], "tpt_id_key string")
-    return res_ops.latest_results(_t(spark, base, "score_history"), n, ks)
+    return res_ops.latest_results(read_scores(spark, base), n, ks)
+
 
+def upsert_current_scores(spark, base, out: str | None = None):
+    """Merge the history into the current table in ``out`` and return what it holds.
 
-def upsert_current_scores(spark, base):
-    path = job_dir(spark, "current_scores", stable_key=os.path.abspath(base))
-    hist = _t(spark, base, "score_history")
-    current = res_ops.upsert_current(None, hist).drop("instant_ms")
-    current.write.mode("overwrite").parquet(path)
-    return res_ops.current_summary(spark.read.parquet(path))
+    Each call writes a new version beside the last, which readers may still use.
+    """
+    folder = out or job_dir(spark, "current_scores", stable_key=base)
+    history = _t(spark, base, "score_history")
+    versions = [v for v in numbered_folders(spark, folder, "version")
+                if exists(spark, os.path.join(folder, f"version={v}", "_SUCCESS"))]
+    last = versions[-1] if versions else 0
+    current = spark.read.schema(history.schema).parquet(os.path.join(folder, f"version={last}")) \
+        if last else None
+    path = os.path.join(folder, f"version={last + 1}")
+    res_ops.upsert_current(current, history).drop("instant_ms").write.mode("overwrite").parquet(path)
+    return res_ops.current_summary(spark.read.schema(history.schema).parquet(path))
 
 
 def completeness_trend(spark, base):
-    return res_ops.completeness_trend(_t(spark, base, "score_history")).select(
+    return res_ops.completeness_trend(read_scores(spark, base)).select(
         "tpt_id_key", "rule", "timestamp", "score", "previous_score", "delta")
 
 
 def score_regressions(spark, base, threshold: float = 5.0):
-    return res_ops.score_regressions(_t(spark, base, "score_history"), threshold)
+    return res_ops.score_regressions(read_scores(spark, base), threshold)
+
+
+def edit_effect(spark, base):
+    return res_ops.edit_effect(read_scores(spark, base), _t(spark, base, "change_log"))
 
 
 def missing_field_frequency(spark, base):
-    return res_ops.missing_field_frequency(_t(spark, base, "score_history"))
+    return res_ops.missing_field_frequency(read_scores(spark, base))
 
 
 def completeness_by_context(spark, base):
-    return res_ops.completeness_by_context(_t(spark, base, "score_history"))
+    return res_ops.completeness_by_context(read_scores(spark, base))
 
 
 def validate_result_history(spark, base):
-    return res_ops.validate_result_history(_t(spark, base, "score_history"))
+    return res_ops.validate_result_history(read_scores(spark, base))
 
 
 def approx_score_quantiles(spark, base, accuracy: int = 10_000):
-    e = res_ops.current_entries(_t(spark, base, "score_history"))
+    e = res_ops.current_entries(read_scores(spark, base))
     s = F.col("v")["score"].cast("double")
     q = F.percentile_approx(s, [0.5, 0.9, 0.99], accuracy)
     return e.groupBy("rule").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
@@ -383,7 +409,7 @@ def approx_score_quantiles(spark, base, accuracy: int = 10_000):
 
 
 def approx_top_missing_fields(spark, base, min_share: float = 0.05):
-    f = res_ops.missing_field_frequency(_t(spark, base, "score_history"))
+    f = res_ops.missing_field_frequency(read_scores(spark, base))
     return f.where(F.col("share") >= min_share).select(
         "rule", "label", F.col("documents").cast("double").alias("approx_documents"))
 
@@ -436,7 +462,7 @@ def scoring_latency(spark, base):
 
 def ingest_change_log(spark, base):
     validated = change_ops.validate_changes(_t(spark, base, "change_log"))
-    path = job_dir(spark, "change_log_quarantine", stable_key=os.path.abspath(base))
+    path = job_dir(spark, "change_log_quarantine")
     change_ops.quarantine(validated).write.mode("overwrite").parquet(path)
     return validated
 
@@ -490,23 +516,42 @@ def document_coverage_report(spark, base):
 
 # ------------------------------------------------------------ whole runs
 
-def _run(spark, base, routed, run_ts, job):
-    out = job_dir(spark, job, stable_key=os.path.abspath(base))
+# Each run takes ``out``, the folder of its results, audits and counts.  With the same
+# folder a rerun replaces its own run there; without one, each call has a new folder.
+
+def _run(spark, base, routed, run_ts, job, out=None):
     inputs = runs.Inputs.from_folder(spark, base)
-    return runs.run_worklist(routed, inputs, _naive_utc(run_ts), out)
+    return runs.run_worklist(routed, inputs, _naive_utc(run_ts), out or job_dir(spark, job))
 
 
-def incremental_completeness_run(spark, base, run_ts: datetime = DEFAULT_RUN_TS):
+def _incremental(spark, base, run_ts, out):
     inputs = runs.Inputs.from_folder(spark, base)
     routed = runs.incremental_worklist(inputs, _naive_utc(run_ts))
-    return _run(spark, base, routed, run_ts, "incremental_run").entries
+    return _run(spark, base, routed, run_ts, "incremental_run", out)
+
+
+def incremental_completeness_run(spark, base, run_ts: datetime = DEFAULT_RUN_TS,
+                                 out: str | None = None):
+    return _incremental(spark, base, run_ts, out).entries
 
 
 def backfill_completeness_run(spark, base, year: int = DEFAULT_BACKFILL_YEAR,
-                              run_ts: datetime = DEFAULT_RUN_TS):
+                              run_ts: datetime = DEFAULT_RUN_TS, out: str | None = None):
     inputs = runs.Inputs.from_folder(spark, base)
     routed = runs.backfill_worklist(inputs, _t(spark, base, "backfill_keys"), year)
-    return _run(spark, base, routed, run_ts, "backfill_run").entries
+    return _run(spark, base, routed, run_ts, "backfill_run", out).entries
+
+
+def registry_backfill(spark, base, year: int = DEFAULT_BACKFILL_YEAR,
+                      run_ts: datetime = DEFAULT_RUN_TS, out: str | None = None):
+    """Score every registered document once; counts per route lie beside the records."""
+    out = out or job_dir(spark, "registry_backfill")
+    inputs = runs.Inputs.from_folder(spark, base)
+    routed = runs.backfill_worklist(inputs, inputs.registry.select("tpt_id_key"), year)
+    run = _run(spark, base, routed, run_ts, "registry_backfill", out)
+    runs.route_report(run).coalesce(1).write.mode("overwrite").parquet(
+        os.path.join(out, "routes", f"run_id={run.run_id}"))
+    return run.entries
 
 
 def single_key_rescore(spark, base, keys: list[str] | None = None,
@@ -527,22 +572,18 @@ def sample_changes_run(spark, base, n: int = 10):
     return runs.scored_entries(routed, inputs)
 
 
-def audit_log_export(spark, base, run_ts: datetime = DEFAULT_RUN_TS):
-    inputs = runs.Inputs.from_folder(spark, base)
-    routed = runs.incremental_worklist(inputs, _naive_utc(run_ts))
-    return _run(spark, base, routed, run_ts, "incremental_run").audit
+def audit_log_export(spark, base, run_ts: datetime = DEFAULT_RUN_TS, out: str | None = None):
+    return _incremental(spark, base, run_ts, out).audit
 
 
-def write_result_records(spark, base, run_ts: datetime = DEFAULT_RUN_TS):
-    inputs = runs.Inputs.from_folder(spark, base)
-    routed = runs.incremental_worklist(inputs, _naive_utc(run_ts))
-    out = _run(spark, base, routed, run_ts, "incremental_run")
-    return sinks.read_results(spark, out.records_path).where(F.col("run_id") == out.run_id)
+def write_result_records(spark, base, run_ts: datetime = DEFAULT_RUN_TS, out: str | None = None):
+    return _incremental(spark, base, run_ts, out).records
 
 
 def resumable_backfill(spark, base, year: int = DEFAULT_BACKFILL_YEAR,
-                       batch_size: int = 10_000):
-    inputs = runs.Inputs.from_folder(spark, base)
-    out = job_dir(spark, "resumable_backfill")
-    return run_batches(inputs, _t(spark, base, "backfill_keys"), year, out, batch_size)
-
+                       batch_size: int = 10_000, out: str | None = None,
+                       stop_after: int | None = None):
+    """Backfill the listed keys, going on where a stopped call with the same arguments was."""
+    folder = out or job_dir(spark, "resumable_backfill", stable_key=f"{base} {year} {batch_size}")
+    return run_batches(runs.Inputs.from_folder(spark, base), _t(spark, base, "backfill_keys"), year,
+                       open_backfill(spark, folder), batch_size, stop_after)

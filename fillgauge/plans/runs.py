@@ -17,7 +17,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillgauge.functions.text import LOG_STAMP_FORMAT, RUN_ID_FORMAT, iso_millis
+from fillgauge.functions.text import iso_millis
 from fillgauge.operators import audit as audit_ops
 from fillgauge.operators import worklist as wl
 from fillgauge.operators.documents import current_documents
@@ -51,20 +51,28 @@ class Inputs:
     trial_responses: DataFrame
     weights: DataFrame
     mappings: DataFrame
-    backfill_keys: DataFrame | None = None
+    paths: dict[str, list[MappedPath]] | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, base: str) -> "Inputs":
         r = functools.partial(read_table, spark, base)
-        backfill = r("backfill_keys") if os.path.exists(os.path.join(base, "backfill_keys.parquet")) \
-            or "://" in base else None
         return cls(r("change_log"), r("field_testing"), r("master_code"), r("td_responses"),
                    r("protocol_responses"), r("trial_responses"), r("rule_weights"),
-                   r("attribute_mappings"), backfill)
+                   r("attribute_mappings"))
 
     def responses(self, table: str) -> DataFrame:
         return getattr(self, table)
 
+    def scoring_paths(self) -> dict[str, list[MappedPath]]:
+        """The mapped paths of each rule, once the weights are known to be valid.
+
+        Every run scores through here, so none can use a broken weights table.
+        """
+        if self.paths is None:
+            require_valid_weights(self.weights, sorted({r.version for r in RULES}))
+            self.paths = mapped_paths(self.mappings)
+        return self.paths
+
 
 def stage_current_documents(routed: DataFrame, inputs: Inputs, out_dir: str) -> dict[str, DataFrame]:
     """Write the current document of every routed key, per response table.
@@ -84,7 +92,6 @@ def stage_current_documents(routed: DataFrame, inputs: Inputs, out_dir: str) ->
 
 
 def score_routed(routed: DataFrame, inputs: Inputs, with_input: bool = False,
-                 paths: dict[str, list[MappedPath]] | None = None,
                  current_docs: dict[str, DataFrame] | None = None) -> DataFrame:
     """One row per routed key that has a current document for its route.
 
@@ -92,7 +99,7 @@ def score_routed(routed: DataFrame, inputs: Inputs, with_input: bool = False,
     from each rule of the route to its stored result (NULL when unscored).
     ``current_docs`` may hold the already staged current documents per table.
     """
-    paths = paths if paths is not None else mapped_paths(inputs.mappings)
+    paths = inputs.scoring_paths()
     field = "entry_input" if with_input else "entry"
     parts = []
     for table, rules in RULES_BY_TABLE.items():
@@ -157,7 +164,7 @@ class RunOutput:
 
 
 def run_worklist(routed: DataFrame, inputs: Inputs, run_ts: datetime, out_dir: str,
-                 results_path: str | None = None, check_weights: bool = True) -> RunOutput:
+                 results_path: str | None = None) -> RunOutput:
     """Score a routed work list and write records, audits and counts.
 
     Records go to ``results_path`` (default ``out_dir/results``) partitioned
@@ -166,8 +173,7 @@ def run_worklist(routed: DataFrame, inputs: Inputs, run_ts: datetime, out_dir: s
     headerless CSV per kind under ``out_dir/audit/<MMddyyyy_HHmmss>``.
     """
     spark = routed.sparkSession
-    if check_weights:
-        require_valid_weights(inputs.weights, sorted({r.version for r in RULES}))
+    inputs.scoring_paths()  # before anything is written
     run_id = run_ts.strftime("%Y%m%d_%H%M%S")
     worklist_path = os.path.join(out_dir, "worklist", f"run_id={run_id}")
     routed.write.mode("overwrite").parquet(worklist_path)
@@ -184,7 +190,9 @@ def run_worklist(routed: DataFrame, inputs: Inputs, run_ts: datetime, out_dir: s
     stamp = run_ts.strftime("%m%d%Y_%H%M%S")
     audit_path = os.path.join(out_dir, "audit")
     sinks.write_audit_logs(audit, audit_path, stamp)
-    summary = audit_ops.run_summary(routed_w, audit)
+    summary_path = os.path.join(out_dir, "summary", f"run_id={run_id}")
+    audit_ops.run_summary(routed_w, audit).coalesce(1).write.mode("overwrite").parquet(summary_path)
+    summary = spark.read.schema("kind string, n bigint").parquet(summary_path)
     return RunOutput(run_id, routed_w, records_path, os.path.join(audit_path, stamp),
                      stored, entries_of(stored), audit, summary)
 
@@ -199,10 +207,12 @@ def backfill_worklist(inputs: Inputs, key_list: DataFrame, year: int) -> DataFra
     return wl.worklist_from_keys(key_list, inputs.registry, inputs.codes, year)
 
 
-def stamp_of(run_ts: datetime) -> str:
-    return run_ts.strftime("%m%d%Y_%H%M%S")
-
-
-__all__ = ["Inputs", "score_routed", "entries_of", "scored_entries", "build_records",
-           "run_worklist", "incremental_worklist", "backfill_worklist", "ENTRY_COLUMNS",
-           "LOG_STAMP_FORMAT", "RUN_ID_FORMAT", "stamp_of"]
+def route_report(run: RunOutput) -> DataFrame:
+    """Per route of a run: keys, stored records, entries and scored entries."""
+    keys = run.worklist.where(F.col("route").isNotNull()).groupBy("route").agg(
+        F.count(F.lit(1)).alias("keys"))
+    scored = F.size(F.filter(F.map_values("results"), lambda v: v.isNotNull()))
+    stored = run.records.groupBy(F.col("doc_type").alias("route")).agg(
+        F.count(F.lit(1)).alias("records"), F.sum(F.size("results")).alias("entries"),
+        F.sum(scored).alias("scored"))
+    return keys.join(stored, "route", "left").na.fill(0)

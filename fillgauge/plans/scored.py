@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +13,14 @@ from fillgauge.operators.rules import RULES_BY_TABLE, Rule, mapped_paths
 from fillgauge.operators.scoring import score_documents
 
 
-def score_all(responses: dict[str, DataFrame], mappings: DataFrame, weights: DataFrame,
+def score_all(read: Callable[[str, list[str]], DataFrame], mappings: DataFrame, weights: DataFrame,
               want: tuple[str, ...], rules: list[Rule] | None = None) -> DataFrame:
     """(rule, tpt_id_key, res) for each rule and current document of its table.
 
     Both rules of a table are scored on the same row, so a table is read
-    and shuffled once whatever the number of its rules.
+    and shuffled once whatever the number of its rules.  ``read`` gives a
+    response table whose documents hold the listed fields, those that the
+    rules' views need.
     """
     paths = mapped_paths(mappings)
     parts = []
@@ -25,7 +28,8 @@ def score_all(responses: dict[str, DataFrame], mappings: DataFrame, weights: Dat
         chosen = [r for r in table_rules if rules is None or r in rules]
         if not chosen:
             continue
-        current = current_documents(responses[table], table)
+        fields = sorted({f for r in chosen for f in r.view_fields()})
+        current = current_documents(read(table, fields), table)
         scored = score_documents(current, chosen, paths, weights, want)
         pairs = F.array(*[F.struct(F.lit(r.name).alias("rule"), F.col(f"r_{r.name}").alias("res"))
                           for r in chosen])

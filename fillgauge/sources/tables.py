@@ -5,8 +5,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from fillgauge.sources.schemas import SCHEMAS
+from fillgauge.sources.schemas import (
+    DOCUMENT_TYPES,
+    RESPONSE_ROOTS,
+    RESULT_ENTRY_TYPE,
+    SCHEMAS,
+    struct,
+)
 
 
 def table_path(base: str, name: str) -> str:
@@ -23,14 +30,23 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
-class Tables:
-    """Lazy accessors for every input table under one folder."""
+def read_responses(spark: SparkSession, base: str, name: str, fields: list[str]) -> DataFrame:
+    """A response table whose documents hold only the given top-level fields.
 
-    def __init__(self, spark: SparkSession, base: str):
-        self.spark = spark
-        self.base = base
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.base, name)
-        raise AttributeError(name)
+    Spark prunes no columns inside a list that a plan takes apart, so the
+    read schema names them: neither the scan nor a shuffle moves the rest.
+    """
+    root, document = RESPONSE_ROOTS[name], DOCUMENT_TYPES[name]
+    narrow = StructType([f for f in document.fields if f.name in fields])
+    schema = StructType([f for f in SCHEMAS[name].fields if f.name != "data"]) \
+        .add("data", struct((root, ArrayType(narrow))))
+    return spark.read.schema(schema).parquet(table_path(base, name))
+
+
+def read_scores(spark: SparkSession, base: str) -> DataFrame:
+    """The result history without the scored inputs, which make up most of it."""
+    entry = StructType([f for f in RESULT_ENTRY_TYPE.fields if f.name != "input"])
+    kept = [f for f in SCHEMAS["score_history"].fields
+            if f.name not in ("results", "compressed_input")]
+    schema = StructType(kept).add("results", MapType(StringType(), entry))
+    return spark.read.schema(schema).parquet(table_path(base, "score_history"))
