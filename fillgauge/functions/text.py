@@ -18,13 +18,6 @@ EDGE_BLANK_PATTERN = "^[" + WHITE_SPACE_CLASS + "]+|[" + WHITE_SPACE_CLASS + "]+
 
 ISO_MILLIS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 ISO_MILLIS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z\z"
-RUN_ID_FORMAT = "yyyyMMdd_HHmmss"
-LOG_STAMP_FORMAT = "MMddyyyy_HHmmss"
-
-
-def has_text(c: Column) -> Column:
-    """True when ``c`` holds a character outside Unicode White_Space."""
-    return c.isNotNull() & c.rlike(NON_BLANK_PATTERN)
 
 
 def strip_white_space(c: Column) -> Column:

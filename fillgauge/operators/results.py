@@ -315,3 +315,18 @@ SELECT rule, doc_type, substring(tpt_id_key, 1, 1) AS indication,
        avg(CAST(v.possible AS DOUBLE)) AS mean_possible
 FROM e GROUP BY ALL
 """
+
+EDIT_EFFECT_SQL = _HISTORY_CTE + """,
+e AS (SELECT tpt_id_key, "timestamp", inst, unnest(map_keys(results)) AS rule,
+             unnest(map_values(results)) AS v FROM p),
+m AS (SELECT tpt_id_key, rule, "timestamp", inst, CAST(v.score AS DOUBLE) AS score,
+             lag("timestamp") OVER w AS previous_timestamp, lag(inst) OVER w AS previous_inst,
+             lag(CAST(v.score AS DOUBLE)) OVER w AS previous_score
+      FROM e WHERE v IS NOT NULL
+      WINDOW w AS (PARTITION BY tpt_id_key, rule ORDER BY inst NULLS FIRST, "timestamp"))
+SELECT m.tpt_id_key, rule, "timestamp", previous_timestamp, score - previous_score AS delta,
+       count(DISTINCT create_date) AS edits, max(create_date) AS last_edit
+FROM m LEFT JOIN change_log c ON c.tpt_id_key = m.tpt_id_key
+     AND epoch_us(create_date) > previous_inst * 1000 AND epoch_us(create_date) <= inst * 1000
+WHERE previous_timestamp IS NOT NULL GROUP BY ALL
+"""
