@@ -157,6 +157,10 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that share no passage with the benchmark, with all their columns."""
-    hit = find_passages(documents, benchmark).where("n_hit > 0").select(F.col("doc_id").alias("_hit_id"))
-    return documents.join(hit, documents["doc_id"] == hit["_hit_id"], "left_anti")
+    """The documents that share no passage with the benchmark, with all their columns.
+
+    Rows are told apart by their texts, so those without a doc_id are judged too.
+    """
+    digest = F.sha2("text", 256)
+    hit = find_passages(documents.select(digest.alias("doc_id"), "text"), benchmark).where("n_hit > 0").select(F.col("doc_id").alias("_hit"))
+    return documents.join(hit, digest == F.col("_hit"), "left_anti")

@@ -53,15 +53,15 @@ def _spans(text: Column, kind: str) -> Column:
     return F.when(text.rlike(pattern), F.aggregate(matches, start, add, lambda state: state["spans"])).otherwise(start["spans"])
 
 
-def find_candidates(documents: DataFrame) -> DataFrame:
-    """``doc_id`` with the spans that patterns find and the other long strings, per row."""
+def find_candidates(documents: DataFrame, kept: str = "doc_id") -> DataFrame:
+    """The column ``kept`` with the spans that patterns find and the other long strings, per row."""
     text = F.coalesce("text", F.lit(""))
     none = F.array().cast(f"array<{_SPAN}>")
-    likely = documents.select("doc_id", F.when(text.rlike(ANY), text).alias("likely"))
-    found = likely.select("doc_id", *(F.when(F.col("likely").isNotNull(), _spans(F.col("likely"), kind)).otherwise(none).alias(kind) for kind in PATTERNS))
+    likely = documents.select(kept, F.when(text.rlike(ANY), text).alias("likely"))
+    found = likely.select(kept, *(F.when(F.col("likely").isNotNull(), _spans(F.col("likely"), kind)).otherwise(none).alias(kind) for kind in PATTERNS))
     base = F.array_sort(F.concat("assign", "access", "hex"))
     free = lambda span: ~F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-    return found.select("doc_id", base.alias("base"), "random").select("doc_id", "base", F.filter("random", free).alias("others"))
+    return found.select(kept, base.alias("base"), "random").select(kept, "base", F.filter("random", free).alias("others"))
 
 
 def _steps(value: Column) -> Column:
@@ -97,6 +97,16 @@ def ratio(value: Column, ratios: list[float]) -> Column:
     return F.aggregate(_steps(value), F.lit(0.0), lambda total, step: total + F.get(table, step))
 
 
+def _learned(candidates: DataFrame) -> list[float]:
+    labelled = lambda column, is_random: candidates.select(F.explode(column).alias("span")).select(F.col("span.value").alias("value"), F.lit(is_random).alias("is_random"))
+    return train(labelled("base", True).unionByName(labelled("others", False)))
+
+
+def _all_spans(ratios: list[float]) -> Column:
+    secret = F.filter("others", lambda span: ratio(span["value"], ratios) >= MIN_RATIO)
+    return F.array_sort(F.concat("base", secret))
+
+
 def find_secrets(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``base`` and ``spans`` of every row.
 
@@ -105,10 +115,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     exclusive.  A null text is an empty one, and repeated rows stay.
     """
     candidates = settled(find_candidates(documents))
-    labelled = lambda column, is_random: candidates.select(F.explode(column).alias("span")).select(F.col("span.value").alias("value"), F.lit(is_random).alias("is_random"))
-    ratios = train(labelled("base", True).unionByName(labelled("others", False)))
-    secret = F.filter("others", lambda span: ratio(span["value"], ratios) >= MIN_RATIO)
-    return candidates.select("doc_id", "base", F.array_sort(F.concat("base", secret)).alias("spans"))
+    return candidates.select("doc_id", "base", _all_spans(_learned(candidates)).alias("spans"))
 
 
 def _listed(spans: str) -> Column:
@@ -126,18 +133,19 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def mask_secrets(documents: DataFrame) -> DataFrame:
     """The same documents with ``MASK`` in place of each secret, and with ``n_chars`` to match.
 
-    Overlapping secrets get one mask.  Rows that share a doc_id have to be equal.
+    Overlapping secrets get one mask.  Each row's own text decides, whatever its doc_id.
     """
-    found = find_secrets(documents).where("size(spans) > 0").select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans")).dropDuplicates(["_id"])
-    text = F.col("text")
+    ratios = _learned(settled(find_candidates(documents)))
+    # The texts are searched again, so that spans stay with their row and need no key.
+    rows = documents.select(F.struct("*").alias("row"), "text")
+    found = find_candidates(rows, "row").select("row", _all_spans(ratios).alias("_spans"))
+    text = F.col("row.text")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     cover = lambda state, s: F.when(s["end"] <= state["at"], state).otherwise(
         F.struct(s["end"].alias("at"), F.when(s["start"] < state["at"], state["out"]).otherwise(F.concat(state["out"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit(MASK))).alias("out"))
     )
     masked = F.aggregate("_spans", start, cover, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.char_length(text))))
-    joined = documents.join(found, documents["doc_id"] == found["_id"], "left")
-    changed = F.col("_spans").isNotNull()
-    out = joined.withColumn("text", F.when(changed, masked).otherwise(text))
+    out = found.select("row.*", F.when(F.size("_spans") > 0, masked).alias("_masked")).withColumn("text", F.coalesce("_masked", "text"))
     if "n_chars" in documents.columns:
-        out = out.withColumn("n_chars", F.when(changed, F.char_length("text").cast(documents.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
+        out = out.withColumn("n_chars", F.coalesce(F.char_length("_masked").cast(documents.schema["n_chars"].dataType), "n_chars"))
     return out.select(*documents.columns)

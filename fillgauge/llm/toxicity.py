@@ -145,14 +145,18 @@ def fit(toxic: DataFrame, unlabelled: DataFrame, prior: float, steps: int = 400)
     return Model(features, w[:-1].astype(np.float64), float(w[-1]))
 
 
+def _scores(texts: pa.Array, model: Model) -> np.ndarray:
+    rows, at, counts = _known(texts, model.features)
+    total = model.bias + np.bincount(rows, model.weights[at] * counts if len(at) else None, len(texts))
+    return 1 / (1 + np.exp(-np.clip(total, -700, 700)))
+
+
 def score(documents: DataFrame, model: Model) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every row; a null text scores as an empty one."""
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
-            rows, at, counts = _known(batch.column("text"), model.features)
-            total = model.bias + np.bincount(rows, model.weights[at] * counts if len(at) else None, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(1 / (1 + np.exp(-np.clip(total, -700, 700))))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(_scores(batch.column("text"), model))], ["doc_id", "score"])
 
     return documents.select("doc_id", "text").mapInArrow(scored, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, score double")
 
@@ -185,6 +189,10 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_toxic(documents: DataFrame, model: Model) -> DataFrame:
-    """The documents that score below one half, with all their columns."""
-    bad = score(documents, model).where("score >= 0.5").select(F.col("doc_id").alias("_bad_id"))
-    return documents.join(bad, documents["doc_id"] == bad["_bad_id"], "left_anti")
+    """The documents that score below one half, with all their columns; each row is judged by its own text."""
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            yield batch.filter(pa.array(_scores(batch.column("text"), model) < 0.5))
+
+    return documents.mapInArrow(kept, documents.schema)

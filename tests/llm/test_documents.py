@@ -32,6 +32,15 @@ def test_masking_keeps_columns_and_other_text(table):
     assert [tuple(r) for r in got] == [(1, "a [secret] b", 12, "x"), (2, None, None, None)]
 
 
+def test_rows_without_id_are_masked_and_judged(table):
+    # The credential and the toxic word are made up for this test.
+    schema = "doc_id long, text string"
+    docs = table([(None, "a token=abcdefabcdefabcdef12 b"), (None, "vile vile vile"), (None, None), (4, "kind words")], schema)
+    assert {r["text"] for r in secrets.mask_secrets(docs).collect()} == {"a [secret] b", "vile vile vile", None, "kind words"}
+    model = toxicity.fit(table([("vile things",)] * 20, "text string"), table([("kind words",)] * 20, "text string"), 0.1)
+    assert {r["text"] for r in toxicity.drop_toxic(docs, model).collect()} == {"a token=abcdefabcdefabcdef12 b", None, "kind words"}
+
+
 def test_shards_are_even_and_keep_copies_together(table):
     rows = [(k, f"text {k % 400 if k < 900 else k}") for k in range(1500)] + [(2000 + k, "many copies") for k in range(500)]
     docs = table(rows, "id long, link string").withColumn("link", F.xxhash64("link"))

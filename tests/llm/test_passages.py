@@ -51,6 +51,12 @@ def test_no_benchmark_and_no_documents(documents, table):
     assert decontamination.drop_contaminated(documents, none).columns == documents.columns
 
 
+def test_passages_in_rows_without_id_are_dropped(table):
+    docs = table([(None, "one two three four"), (None, "other words"), (None, None), (1, "two three"), (2, "three two")], "doc_id long, text string")
+    kept = decontamination.drop_contaminated(docs, table([(1, "two three")], "item_id long, text string"))
+    assert sorted(rows_of(kept, "doc_id", "text"), key=str) == [(2, "three two"), (None, "other words"), (None, None)]
+
+
 def test_groups_equal_brute_force(documents):
     sets = {}
     for doc, text in rows_of(documents, "doc_id", "text"):
