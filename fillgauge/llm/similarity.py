@@ -277,6 +277,15 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_similar(documents: DataFrame) -> DataFrame:
-    """One document of each group, the one of least doc_id, with all its columns."""
-    extra = similar_groups(documents).where("component_id <> doc_id").select(F.col("doc_id").alias("_extra_id"))
-    return documents.join(extra, documents["doc_id"] == extra["_extra_id"], "left_anti")
+    """One row of each group, one of least doc_id, with all its columns.
+
+    Rows of equal doc_id and text are one document.  Rows without a doc_id are
+    compared too, and come last in their group; without words as well they all stay.
+    """
+    wordless = F.col("doc_id").isNull() & ~F.coalesce("text", F.lit("")).rlike(r"\S")
+    keyed = documents.withColumn("_key", F.xxhash64("doc_id", "text", F.when(wordless, F.monotonically_increasing_id())))
+    groups = settled(similar_groups(keyed.select(F.col("_key").alias("doc_id"), "text")).where("n_shingles > 0").select(F.col("doc_id").alias("_key"), "component_id").distinct())
+    ids = keyed.select("_key", "doc_id").distinct()
+    first = groups.join(ids, "_key").groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_key")).alias("first"))
+    extra = groups.join(first.select("first._key"), "_key", "left_anti").select("_key")
+    return keyed.join(extra, "_key", "left_anti").dropDuplicates(["_key"]).select(*documents.columns)

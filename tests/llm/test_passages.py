@@ -72,6 +72,13 @@ def test_groups_equal_brute_force(documents):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {doc: (len(sets[doc]), group[doc]) for doc in sets}
 
 
+def test_one_row_of_each_group_stays(table):
+    text, other = (" ".join(f"{w}{k}" for k in range(60)) for w in "ab")
+    rows = [(7, text), (3, text + " tail"), (3, text + " tail"), (None, text), (None, other), (None, other), (5, "alone"), (5, "alone"), (6, None), (None, None), (None, "")]
+    kept = similarity.drop_similar(table(rows, "doc_id long, text string"))
+    assert sorted(rows_of(kept, "doc_id", "text"), key=str) == sorted([(3, text + " tail"), (None, other), (5, "alone"), (6, None), (None, None), (None, "")], key=str)
+
+
 def test_chain_of_near_copies_is_one_group(table):
     text = [f"w{k}" for k in range(200)]
     rows = []
