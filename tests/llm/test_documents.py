@@ -57,6 +57,19 @@ def test_shards_are_even_and_keep_copies_together(table):
     assert sharding.assign_shards(docs.limit(0), 7).count() == 0
 
 
+def test_only_groups_larger_than_a_shard_are_cut(table):
+    # Four shards of 250 rows: one group needs two of them, the others fit whole.
+    sizes = {"a": 300, "b": 200, "c": 130, "d": 110, **{f"e{k}": 13 for k in range(15)}}
+    links = [link for link, n in sizes.items() for _ in range(n)]
+    rows = [(k, links[k] if k < len(links) else None) for k in range(1000)]
+    shards = defaultdict(set)
+    got = sharding.assign_shards(table(rows, "id long, link string"), 4).collect()
+    for r in got:
+        shards[rows[r["id"]][1]].add(r["shard"])
+    assert sorted(Counter(r["shard"] for r in got).values()) == [250] * 4
+    assert {link: len(shards[link]) for link in sizes} == {link: 2 if link == "a" else 1 for link in sizes}
+
+
 def test_licences_are_found_and_inherited(table):
     rows = [
         ("a/LICENSE", "Released under the MIT License."), ("a/x.py", "import os"), ("a/b/c/y.py", None),
