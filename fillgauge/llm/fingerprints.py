@@ -4,10 +4,13 @@ Every distinct run of ``RUN`` words (a shorter text: all its words) votes on
 each of ``BITS`` bits with the bit of its hash; its weight grows with the
 logarithm of its count.  The more runs two texts share, the more bits agree.
 
-Close fingerprints are found by block tables: with radius r the bits are cut
-into r + ``KEPT`` blocks, and two fingerprints at most r bits apart agree on at
-least ``KEPT`` whole blocks, so a join on every choice of so many blocks finds
-all of them.
+Close fingerprints are found by block tables: the bits are cut into so many
+blocks that two fingerprints within the radius differ by at most ``FLIPS`` bits
+in one of them.  A query asks each table for its own block and for all that
+differ from it by so few bits, so a join finds every close fingerprint.
+
+Of texts that share four fifths of their word 5-grams or more, nearly all lie
+within ``NEAR`` bits.
 """
 
 from __future__ import annotations
@@ -24,7 +27,10 @@ from fillgauge.llm.words import NOT_SPACE, blocks, mix, row_of, runs_of, words_o
 
 BITS = 128
 RUN = 2
-KEPT = 1
+#: Bits within which 98 % of the texts lie that are alike by just four fifths.
+NEAR = 19
+#: Bits of a block that a query flips at most.
+FLIPS = 2
 
 
 def _runs(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,12 +98,20 @@ def within(fingerprints: DataFrame, queries: DataFrame, radius: int) -> DataFram
     Both inputs have a column ``fingerprint``; repeated ones count once, so a
     large group of copies costs no more than one text.  Nulls find nothing.
     """
-    n = radius + KEPT
+    n = max(4, radius // (FLIPS + 1) + 1)
     cuts = [round(k * BITS / 4 / n) for k in range(n + 1)]  # in hexadecimal digits
-    digits = [F.substring("fingerprint", a + 1, b - a) for a, b in zip(cuts, cuts[1:])]
-    keys = F.array(*(F.concat(F.lit(f"{t}:"), *(digits[k] for k in chosen)) for t, chosen in enumerate(combinations(range(n), KEPT))))
-    table = lambda df, name: df.where("fingerprint is not null").select("fingerprint").distinct().select(F.col("fingerprint").alias(name), F.explode(keys).alias("key"))
+
+    def table(df: DataFrame, name: str, flips: int) -> DataFrame:
+        keys = []
+        for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            masks = [sum(1 << bit for bit in chosen) for m in range(flips + 1) for chosen in combinations(range(4 * (b - a)), m)]
+            block = F.conv(F.substring("fingerprint", a + 1, b - a), 16, 10).cast("long")
+            flipped = F.split(F.lit(",".join(map(str, masks))), ",").cast("array<long>")
+            keys.append(F.struct(F.lit(k).alias("nth"), block.alias("block"), flipped.alias("masks")))
+        blocks_of = df.where("fingerprint is not null").select("fingerprint").distinct().select(F.col("fingerprint").alias(name), F.inline(F.array(*keys)))
+        return blocks_of.select(name, "nth", "block", F.explode("masks").alias("mask")).select(name, "nth", F.col("block").bitwiseXOR(F.col("mask")).alias("block"))
+
     return (
-        table(queries, "query").join(table(fingerprints, "found"), "key")
+        table(queries, "query", radius // n).join(table(fingerprints, "found", 0), ["nth", "block"])
         .where(distance("query", "found") <= radius).select("query", "found").distinct()
     )

@@ -92,6 +92,26 @@ def test_close_fingerprints_are_all_found(documents):
     assert got == {(a, b) for a in {p for doc, p in rows.items() if doc % 5 == 0} for b in known if apart(a, b) <= 9}
 
 
+def test_near_copies_lie_within_the_near_radius(spark):
+    rng, pairs = Random(3), []
+    for (text,) in spark.read.parquet(data_dir("sf0.01") + "/documents.parquet").where("n_chars > 600").select("text").limit(400).collect():
+        words = text.lower().split()
+        runs = lambda w: {tuple(w[k : k + 5]) for k in range(len(w) - 4)}
+        edited = list(words)
+        while 100 * len(runs(words) & runs(edited)) >= 80 * len(runs(words) | runs(edited)):
+            last = list(edited)
+            edited[rng.randrange(len(edited))] = f"new{rng.random()}"
+        pairs.append((" ".join(words), " ".join(last)))
+    schema = "text string, edited string"
+    prints = fingerprints.add_fingerprints(spark.createDataFrame(pairs, schema), {"text": "fingerprint", "edited": "edited"})
+    apart = sorted((int(r["fingerprint"], 16) ^ int(r["edited"], 16)).bit_count() for r in prints.collect())
+    assert sum(d <= fingerprints.NEAR for d in apart) >= 0.98 * len(apart) > 0, apart
+    found = fingerprints.within(prints, prints.select(F.col("edited").alias("fingerprint")), fingerprints.NEAR)
+    got = {(r["query"], r["found"]) for r in found.collect()}
+    near = {(r["edited"], r["fingerprint"]) for r in prints.collect() if (int(r["fingerprint"], 16) ^ int(r["edited"], 16)).bit_count() <= fingerprints.NEAR}
+    assert near <= got
+
+
 def test_toxicity_on_held_out_documents(spark):
     folder = data_dir("sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
