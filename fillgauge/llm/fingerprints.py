@@ -4,10 +4,11 @@ Every distinct run of ``RUN`` words (a shorter text: all its words) votes on
 each of ``BITS`` bits with the bit of its hash; its weight grows with the
 logarithm of its count.  The more runs two texts share, the more bits agree.
 
-Close fingerprints are found by block tables: the bits are cut into so many
-blocks that two fingerprints within the radius differ by at most ``FLIPS`` bits
-in one of them.  A query asks each table for its own block and for all that
-differ from it by so few bits, so a join finds every close fingerprint.
+Close fingerprints are found by block tables: the bits are cut into blocks, and
+two fingerprints within the radius differ by few bits in at least one of them.  A
+query asks each table for its own block and for all that differ from it by so few
+bits, so a join finds every close fingerprint.  The more fingerprints there are,
+the longer are the blocks, so that each query meets few that aren't close.
 
 Of texts that share four fifths of their word 5-grams or more, nearly all lie
 within ``NEAR`` bits.
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,8 @@ BITS = 128
 RUN = 2
 #: Bits within which 98 % of the texts lie that are alike by just four fifths.
 NEAR = 19
-#: Bits of a block that a query flips at most.
-FLIPS = 2
+#: The fewest blocks; with fewer, a query would have too many keys.
+FEWEST_BLOCKS = 4
 
 
 def _runs(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,26 +94,36 @@ def likeness(left: str, right: str) -> F.Column:
     return 1 - distance(left, right) / F.lit(float(BITS))
 
 
+def block_count(radius: int, n: int) -> int:
+    """The number of blocks that costs the least when a query meets n fingerprints: its keys and what they find by chance."""
+    def cost(blocks: int) -> float:
+        bits = BITS // blocks
+        keys = blocks * sum(comb(bits, k) for k in range(radius // blocks + 1))
+        return keys * (1 + n / 2**bits)
+    return min(range(FEWEST_BLOCKS, BITS // 8 + 1), key=cost)
+
+
 def within(fingerprints: DataFrame, queries: DataFrame, radius: int) -> DataFrame:
     """All pairs of distinct fingerprints, ``query`` and ``found``, at most ``radius`` bits apart.
 
     Both inputs have a column ``fingerprint``; repeated ones count once, so a
     large group of copies costs no more than one text.  Nulls find nothing.
     """
-    n = max(4, radius // (FLIPS + 1) + 1)
+    known = fingerprints.select("fingerprint").where("fingerprint is not null").distinct()
+    n = block_count(radius, known.count())
     cuts = [round(k * BITS / 4 / n) for k in range(n + 1)]  # in hexadecimal digits
+    parts = list(enumerate(zip(cuts, cuts[1:])))
+    block = lambda a, b: F.conv(F.substring("fingerprint", a + 1, b - a), 16, 10).cast("long")
+
+    def masks(bits: int) -> F.Column:
+        values = [sum(1 << bit for bit in chosen) for m in range(radius // n + 1) for chosen in combinations(range(bits), m)]
+        return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
 
-    def table(df: DataFrame, name: str, flips: int) -> DataFrame:
-        keys = []
-        for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
-            masks = [sum(1 << bit for bit in chosen) for m in range(flips + 1) for chosen in combinations(range(4 * (b - a)), m)]
-            block = F.conv(F.substring("fingerprint", a + 1, b - a), 16, 10).cast("long")
-            flipped = F.split(F.lit(",".join(map(str, masks))), ",").cast("array<long>")
-            keys.append(F.struct(F.lit(k).alias("nth"), block.alias("block"), flipped.alias("masks")))
-        blocks_of = df.where("fingerprint is not null").select("fingerprint").distinct().select(F.col("fingerprint").alias(name), F.inline(F.array(*keys)))
-        return blocks_of.select(name, "nth", "block", F.explode("masks").alias("mask")).select(name, "nth", F.col("block").bitwiseXOR(F.col("mask")).alias("block"))
-
-    return (
-        table(queries, "query", radius // n).join(table(fingerprints, "found", 0), ["nth", "block"])
-        .where(distance("query", "found") <= radius).select("query", "found").distinct()
+    found = known.select(F.col("fingerprint").alias("found"), F.inline(F.array(*(F.struct(F.lit(k).alias("nth"), block(a, b).alias("block")) for k, (a, b) in parts))))
+    asked = queries.select("fingerprint").where("fingerprint is not null").distinct().select(
+        F.col("fingerprint").alias("query"),
+        F.inline(F.array(*(F.struct(F.lit(k).alias("nth"), block(a, b).alias("own"), masks(4 * (b - a)).alias("masks")) for k, (a, b) in parts))),
     )
+    keys = asked.select("query", "nth", "own", F.explode("masks").alias("mask")).select("query", "nth", F.col("own").bitwiseXOR(F.col("mask")).alias("block"))
+    # Spark sizes the keys before they are multiplied by the masks, so it must not choose to broadcast them.
+    return keys.hint("merge").join(found, ["nth", "block"]).where(distance("query", "found") <= radius).select("query", "found").distinct()

@@ -125,3 +125,16 @@ def test_toxicity_without_examples_is_the_prior(table):
     docs = table([(1, None), (2, "a")], "doc_id long, text string")
     model = toxicity.fit(docs.limit(0), docs, 0.1)
     assert {round(r["score"], 6) for r in toxicity.score(docs, model).collect()} == {0.1}
+
+
+def test_larger_corpora_get_longer_blocks():
+    counts = [fingerprints.block_count(fingerprints.NEAR, 10**k) for k in range(2, 11)]
+    assert counts == sorted(counts, reverse=True) and counts[0] > counts[-1] == fingerprints.FEWEST_BLOCKS
+
+
+def test_block_keys_are_never_broadcast(documents):
+    prints = fingerprints.add_fingerprints(documents, {"text": "fingerprint"})
+    found = fingerprints.within(prints, prints, fingerprints.NEAR)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
