@@ -130,7 +130,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     children = nodes.where("parent is not null").groupBy(F.col("parent").alias("key")).agg(F.count("*").alias("n_children"))
     nodes = settled(nodes.join(children, "key", "left").withColumn("n_children", F.coalesce("n_children", F.lit(0))))
     tree = nodes.select(
-        F.col("key").alias("node"), "parent", (F.col("n_children") == 0).cast("long").alias("n_leaves"),
+        F.col("key").alias("node"), "parent", "depth", (F.col("n_children") == 0).cast("long").alias("n_leaves"),
         ((F.col("n_convs") - 1) * F.col("words")).alias("saved_tokens"),
     )
     sums = subtree_sums(tree, ["n_leaves", "saved_tokens"]).withColumnRenamed("node", "key")

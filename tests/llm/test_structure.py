@@ -116,12 +116,15 @@ def test_one_period_stays(documents, table):
 def test_subtree_sums(table, shape):
     rng = random.Random(2)
     parent = {"random": lambda k: rng.randrange(k), "chain": lambda k: k - 1, "star": lambda k: 0, "caterpillar": lambda k: k - 1 if k % 2 else max(0, k - 2)}[shape]
-    rows = [(k, parent(k) if k else None, rng.randrange(9), 1) for k in range(60)]
-    want = {k: [a, b] for k, _, a, b in rows}
-    for k, up, _, _ in reversed(rows):
+    rows = [(0, None, 0, 5, 1)]
+    for k in range(1, 60):
+        up = parent(k)
+        rows.append((k, up, rows[up][2] + 1, rng.randrange(9), 1))
+    want = {k: [a, b] for k, _, _, a, b in rows}
+    for k, up, *_ in reversed(rows):
         if up is not None:
             want[up] = [x + y for x, y in zip(want[up], want[k])]
-    got = contraction.subtree_sums(table(rows, "node long, parent long, a long, b long"), ["a", "b"]).collect()
+    got = contraction.subtree_sums(table(rows, "node long, parent long, depth long, a long, b long"), ["a", "b"]).collect()
     assert len(got) == 60 and {r["node"]: [r["a"], r["b"]] for r in got} == want
 
 
