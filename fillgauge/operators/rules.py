@@ -49,9 +49,10 @@ class Rule:
         return list(self.view)
 
     def reads(self, field: str) -> bool:
+        """Whether a path below ``field`` can count; a partial view has the key only to identify the document."""
         if self.view is None:
             return field in self.document_type.fieldNames()
-        return field in self.view
+        return field in self.view and field != "tptIdKey"
 
 
 # Status-0 view of a trial description: site, responsibles, crops, targets.

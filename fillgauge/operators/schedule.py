@@ -79,7 +79,7 @@ def scoring_latency(changes: DataFrame) -> DataFrame:
 def window_overlap_cost(changes: DataFrame) -> DataFrame:
     """Per run: rows and keys it sees, and keys the run before it also saw.
 
-    Rows without a key count as seen rows only.
+    Rows without a key count as seen rows only; a run that sees no others is left out.
 
     Distinct (run, key) pairs are shuffled on both columns, so even a key
     that dominates the log is spread over all the runs that see it.
@@ -96,7 +96,7 @@ def window_overlap_cost(changes: DataFrame) -> DataFrame:
         F.sum("rows").alias("rows_seen"),
         F.count("tpt_id_key").alias("keys"),
         F.count("_hit").alias("repeated_keys"),
-    ).select(F.timestamp_micros("run_us").alias("run_ts"), "rows_seen", "keys", "repeated_keys")
+    ).where("keys > 0").select(F.timestamp_micros("run_us").alias("run_ts"), "rows_seen", "keys", "repeated_keys")
 
 
 # Reference SQL (DuckDB dialect, UTC session): every change row against the
@@ -141,5 +141,5 @@ SELECT p.run_ts, (SELECT count(*) FROM seen s WHERE s.run_ts = p.run_ts) AS rows
          SELECT 1 FROM pairs q WHERE q.tpt_id_key = p.tpt_id_key
            AND q.run_ts = p.run_ts - to_hours(CASE WHEN hour(p.run_ts) = 0 THEN 4 ELSE 5 END)))
          AS repeated_keys
-FROM pairs p GROUP BY p.run_ts
+FROM pairs p GROUP BY p.run_ts HAVING count(p.tpt_id_key) > 0
 """

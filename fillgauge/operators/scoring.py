@@ -193,17 +193,25 @@ def rule_result_sql(doc: str, rule: Rule, paths: list[MappedPath], wmap: str,
 
 
 def score_documents(current: DataFrame, rules: list[Rule], paths: dict[str, list[MappedPath]],
-                    weights: DataFrame, want: tuple[str, ...] = SCORE_FIELDS) -> DataFrame:
+                    weights: DataFrame, want: tuple[str, ...] = SCORE_FIELDS,
+                    declared: DataFrame | None = None) -> DataFrame:
     """Score the current documents of one table by each of ``rules``.
 
     ``current`` has ``tpt_id_key`` and ``doc``.  The output keeps its
-    columns and adds one result struct per rule, named ``r_<rule>``.
+    columns and adds one result struct per rule, named ``r_<rule>``.  With
+    ``declared`` contexts per key, each value that is not NULL there replaces
+    the one derived from the key, and the output also has the context used.
     """
     maps = broadcast_if_small(weight_maps(weights, rules))
-    joined = with_context(current).join(maps, CONTEXT, "left")
+    placed = with_context(current)
+    if declared is not None:
+        own = declared.select("tpt_id_key", *(F.col(c).alias(f"own_{c}") for c in CONTEXT))
+        placed = placed.join(own, "tpt_id_key", "left") \
+            .withColumns({c: F.coalesce(f"own_{c}", c) for c in CONTEXT})
+    joined = placed.join(maps, CONTEXT, "left")
     results = [F.expr(rule_result_sql("doc", r, paths.get(r.name, []), f"w_{i}", want))
                .alias(f"r_{r.name}") for i, r in enumerate(rules)]
-    return joined.select(*current.columns, *results)
+    return joined.select(*current.columns, *(CONTEXT if declared is not None else []), *results)
 
 
 # Reference SQL (DuckDB dialect) of rule TDCompleteness_0 over the current

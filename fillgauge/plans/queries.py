@@ -18,16 +18,18 @@ from pyspark.sql import functions as F
 from fillgauge.operators import audit as audit_ops
 from fillgauge.operators import changes as change_ops
 from fillgauge.operators import documents as doc_ops
-from fillgauge.operators import lineage, registry as reg_ops, results as res_ops
+from fillgauge.operators import json_responses as json_ops
+from fillgauge.operators import lineage, own_rules, registry as reg_ops, results as res_ops
 from fillgauge.operators import rules as rule_ops
 from fillgauge.operators import schedule, worklist as wl
 from fillgauge.operators.rules import PROTOCOL, TD_STATUS0, TD_STATUS1, TRIAL
+from fillgauge.operators.sites import site_report
 from fillgauge.plans import runs
 from fillgauge.plans.backfill import open_backfill, resumable_backfill as run_batches
 from fillgauge.plans.scored import score_all
 from fillgauge.operators.scoring import score_decimal
 from fillgauge.plans.workspace import exists, job_dir, numbered_folders
-from fillgauge.sources.backfill import backfill_key_report
+from fillgauge.sources.backfill import backfill_key_report, read_backfill_csv
 from fillgauge.sources.tables import read_responses, read_scores, read_table
 
 DEFAULT_RUN_TS = datetime(2024, 1, 16, 5, 0, 0, tzinfo=timezone.utc)
@@ -134,6 +136,24 @@ def unwrap_td_documents(spark, base):
     return _unwrap_and_store(spark, base, "td_responses")
 
 
+def ingest_json_responses(spark, base, out: str | None = None):
+    """Archived JSON bodies as typed current documents, one table per document type.
+
+    Documents go to ``out/<response table>``, bodies that can't be read to
+    ``out/quarantine``.  Returns every key's latest response without the document.
+    """
+    out = out or job_dir(spark, "json_responses")
+    responses = _t(spark, base, "json_responses")
+    json_ops.unreadable_responses(responses).write.mode("overwrite").parquet(f"{out}/quarantine")
+    latest = json_ops.latest_bodies(responses)
+    parts = []
+    for doc_type, table in own_rules.TABLES.items():
+        typed = json_ops.typed_documents(latest, doc_type)
+        typed.write.mode("overwrite").parquet(f"{out}/{table}")
+        parts.append(spark.read.schema(typed.schema).parquet(f"{out}/{table}").drop("doc"))
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
 def unwrap_protocol_documents(spark, base):
     return _unwrap_and_store(spark, base, "protocol_responses")
 
@@ -204,9 +224,12 @@ def rule_context(spark, base):
 
 # ----------------------------------------------------------------- scoring
 
-def _score_all(spark, base, want, rules=None):
-    return score_all(functools.partial(read_responses, spark, base), _t(spark, base, "attribute_mappings"),
-                     _t(spark, base, "rule_weights"), want, rules)
+def _score_all(spark, base, want, rules=None, only=None, **more):
+    """Scores of all current documents, or of those whose keys ``only`` holds."""
+    def read(table, fields):
+        responses = read_responses(spark, base, table, fields)
+        return responses if only is None else wl.restrict_to_keys(responses, only)
+    return score_all(read, _t(spark, base, "attribute_mappings"), _t(spark, base, "rule_weights"), want, rules, **more)
 
 
 def field_presence(spark, base):
@@ -274,8 +297,8 @@ def rule_coverage_by_section(spark, base):
         .withColumn("skip_rank", F.rank().over(Window.partitionBy("rule").orderBy("share")))
 
 
-def _score_rule(spark, base, rule):
-    s = _score_all(spark, base, ("earned", "possible", "score", "missing"), [rule])
+def _score_rule(spark, base, rule, only=None):
+    s = _score_all(spark, base, ("earned", "possible", "score", "missing"), [rule], only)
     return s.select("tpt_id_key", "res.earned", "res.possible",
                     F.col("res.score").cast("double").alias("score"), "res.missing")
 
@@ -296,6 +319,33 @@ def score_trial(spark, base):
     return _score_rule(spark, base, TRIAL)
 
 
+def score_declared_contexts(spark, base):
+    """Every current document scored in the weight context that its owner declared."""
+    s = _score_all(spark, base, ("earned", "possible", "score", "missing"),
+                   declared=_t(spark, base, "declared_contexts"))
+    return s.select("rule", "tpt_id_key", "region", "trial", "indication", "res.earned", "res.possible",
+                    F.col("res.score").cast("double").alias("score"), "res.missing")
+
+
+def own_rule_verdicts(spark, base):
+    """Which of the rules that callers bring along can be used, and why the others can't."""
+    return own_rules.verdicts(_t(spark, base, "own_rules"))
+
+
+def score_own_rules(spark, base):
+    """Every current document scored by each usable rule of its type that callers bring along."""
+    facts = functools.reduce(DataFrame.unionByName, (
+        own_rules.document_facts(doc_ops.current_documents(_t(spark, base, table), table), doc_type)
+        for doc_type, table in own_rules.TABLES.items()))
+    return own_rules.score(facts, _t(spark, base, "own_rules"))
+
+
+def site_scorecard(spark, base):
+    """Per rule and site: how complete the documents naming it are, and the label they miss most often."""
+    s = _score_all(spark, base, ("score", "missing"), [TD_STATUS0, TD_STATUS1, PROTOCOL], keep=("trialResponsibles",))
+    return site_report(s.select("rule", "trialResponsibles", "res.score", "res.missing"))
+
+
 # ----------------------------------------------------------------- results
 
 def _whole_log_run(spark, base) -> runs.RunOutput:
@@ -431,8 +481,8 @@ def parent_child_completeness(spark, base, year="2022", suffix="ADR", statuses=(
     reg, codes = _t(spark, base, "field_testing"), _t(spark, base, "master_code")
     parents = lineage.eligible_parents(reg, codes, year, suffix, statuses)
     trials = lineage.trials_of_parents(reg, _t(spark, base, "td_reference"), codes, parents)
-    trial_scores = _score_rule(spark, base, TRIAL)
-    td = _score_all(spark, base, ("score",), [TD_STATUS0, TD_STATUS1])
+    trial_scores = _score_rule(spark, base, TRIAL, trials.select("tpt_id_key"))
+    td = _score_all(spark, base, ("score",), [TD_STATUS0, TD_STATUS1], parents)
     td0 = td.where(F.col("rule") == TD_STATUS0.name).select(
         "tpt_id_key", F.col("res.score").cast("double").alias("score"))
     td1 = td.where(F.col("rule") == TD_STATUS1.name).select(
@@ -440,6 +490,14 @@ def parent_child_completeness(spark, base, year="2022", suffix="ADR", statuses=(
     return lineage.parent_child_completeness(parents, trials, trial_scores, td0, td1)
 
 
+def planned_assessment_gaps(spark, base):
+    """The assessments that a trial description planned but a linked trial never reported."""
+    current = lambda table, field: doc_ops.current_documents(read_responses(spark, base, table, ["tptIdKey", field]), table)
+    return lineage.planned_assessment_gaps(
+        _t(spark, base, "field_testing"), _t(spark, base, "td_reference"),
+        current("td_responses", "plannedAssessments"), current("trial_responses", "treatments"))
+
+
 # ---------------------------------------------------------------- schedule
 
 def replay_windows(spark, base):
@@ -467,8 +525,13 @@ def ingest_change_log(spark, base):
     return validated
 
 
-def ingest_backfill_keys(spark, base, year: int = DEFAULT_BACKFILL_YEAR):
-    return backfill_key_report(_t(spark, base, "backfill_keys"), year)
+def _key_list(spark, base, key_file: str | None) -> DataFrame:
+    """The backfill list: a CSV file with a header, or else the table of that name."""
+    return _t(spark, base, "backfill_keys") if key_file is None else read_backfill_csv(spark, key_file)
+
+
+def ingest_backfill_keys(spark, base, year: int = DEFAULT_BACKFILL_YEAR, key_file: str | None = None):
+    return backfill_key_report(_key_list(spark, base, key_file), year)
 
 
 def daily_change_volume(spark, base):
@@ -536,9 +599,10 @@ def incremental_completeness_run(spark, base, run_ts: datetime = DEFAULT_RUN_TS,
 
 
 def backfill_completeness_run(spark, base, year: int = DEFAULT_BACKFILL_YEAR,
-                              run_ts: datetime = DEFAULT_RUN_TS, out: str | None = None):
+                              run_ts: datetime = DEFAULT_RUN_TS, out: str | None = None,
+                              key_file: str | None = None):
     inputs = runs.Inputs.from_folder(spark, base)
-    routed = runs.backfill_worklist(inputs, _t(spark, base, "backfill_keys"), year)
+    routed = runs.backfill_worklist(inputs, _key_list(spark, base, key_file), year)
     return _run(spark, base, routed, run_ts, "backfill_run", out).entries
 
 
@@ -582,8 +646,8 @@ def write_result_records(spark, base, run_ts: datetime = DEFAULT_RUN_TS, out: st
 
 def resumable_backfill(spark, base, year: int = DEFAULT_BACKFILL_YEAR,
                        batch_size: int = 10_000, out: str | None = None,
-                       stop_after: int | None = None):
+                       stop_after: int | None = None, key_file: str | None = None):
     """Backfill the listed keys, going on where a stopped call with the same arguments was."""
-    folder = out or job_dir(spark, "resumable_backfill", stable_key=f"{base} {year} {batch_size}")
-    return run_batches(runs.Inputs.from_folder(spark, base), _t(spark, base, "backfill_keys"), year,
+    folder = out or job_dir(spark, "resumable_backfill", stable_key=f"{base} {year} {batch_size} {key_file or ''}")
+    return run_batches(runs.Inputs.from_folder(spark, base), _key_list(spark, base, key_file), year,
                        open_backfill(spark, folder), batch_size, stop_after)

@@ -165,4 +165,9 @@ SCHEMAS: dict[str, StructType] = {
     "score_history": struct(
         ("tpt_id_key", STR), ("trial_year", INT), ("timestamp", STR), ("doc_type", STR),
         ("run_id", STR), ("results", RESULT_MAP_TYPE), ("compressed_input", BinaryType())),
+    "declared_contexts": struct(
+        ("tpt_id_key", STR), ("region", STR), ("trial", STR), ("indication", STR)),
+    "json_responses": struct(("tpt_id_key", STR), ("fetched_at", TS), ("doc_type", STR), ("body", STR)),
+    "own_rules": struct(
+        ("rule", STR), ("doc_type", STR), ("version", STR), ("status", INT), ("mapping", STR), ("weights", STR)),
 }
