@@ -128,7 +128,7 @@ def _per_rule(facts: DataFrame, own: DataFrame) -> DataFrame:
         return facts.join(F.broadcast(rules), "doc_type")
     parts = int(own.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = facts.withColumn("part", F.pmod(F.xxhash64("tpt_id_key"), F.lit(parts)))
-    spread = rules.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).cast("bigint"))
+    spread = rules.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint"))))
     return dealt.join(spread.hint("merge"), ["doc_type", "part"])
 
 

@@ -184,7 +184,7 @@ def run_worklist(routed: DataFrame, inputs: Inputs, run_ts: datetime, out_dir: s
         score_routed(routed_w, inputs, with_input=True, current_docs=staged), run_id))
     records_path = results_path or os.path.join(out_dir, "results")
     sinks.write_results(records.drop("input_bytes", "offloaded"), records_path, run_id)
-    stored = sinks.read_results(spark, records_path).where(F.col("run_id") == run_id)
+    stored = sinks.read_results(spark, records_path, run_id)
 
     audit = audit_ops.run_audit(routed_w, stored)
     stamp = run_ts.strftime("%m%d%Y_%H%M%S")

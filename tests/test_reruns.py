@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from fillgauge.operators import changes, rules
@@ -31,6 +32,26 @@ def test_rerun_replaces_every_document_type_of_its_run(spark, scratch_dir):
     assert keys() == {("r2", "C")}
 
 
+def test_a_rerun_that_stops_while_writing_leaves_the_run_readable(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "results")
+    keys = lambda: {r.tpt_id_key for r in sinks.read_results(spark, out, "r1").collect()}
+    assert sinks.write_results(record(spark, ("A", "TD")), out, "r1") == 1
+    before = sinks.read_results(spark, out, "r1")
+    fails = record(spark, ("B", "TD"), ("C", "Trial")).withColumn("trial_year", F.when(F.col("tpt_id_key") == "C", F.raise_error(F.lit("stopped"))).otherwise(1))
+    with pytest.raises(Exception, match="stopped"):
+        sinks.write_results(fails, out, "r1")
+    assert keys() == {"A"}
+    sinks.write_results(record(spark, ("B", "TD")), out, "r1")
+    assert keys() == {"B"} and [r.tpt_id_key for r in before.collect()] == ["A"]
+
+
+def test_audit_files_are_read_back(spark, scratch_dir):
+    rows = [("no_score", "A ", "r", None), ("write", "B", None, 1), ("write", "a,b", None, 0)]
+    audit = spark.createDataFrame(rows, "kind string, tpt_id_key string, rule string, flag int")
+    folder = sinks.write_audit_logs(audit, scratch_dir, "01162024_050000")
+    assert sorted(map(tuple, sinks.read_audit_logs(spark, folder).collect())) == sorted(rows)
+
+
 def test_mapping_of_any_size_is_read(spark):
     known = spark.read.parquet(data_dir("sf0.001") + "/attribute_mappings.parquet")
     unknown = spark.range(25_000).select(F.lit("TDCompleteness_0").alias("rule"), F.concat(F.lit("x.no"), "id").alias("path"), F.lit("l").alias("label"))
