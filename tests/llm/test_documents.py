@@ -138,3 +138,33 @@ def test_block_keys_are_never_broadcast(documents):
     found.collect()
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
+def test_linked_rows_move_together(spark, table):
+    # 60 topics of 20 rows each; every row shares keys with others of its topic, some with another topic.
+    rng = Random(8)
+    ties = {k: {f"{k % 60}-{rng.randrange(4)}" for _ in range(3)} | ({f"{rng.randrange(60)}-0"} if rng.random() < 0.1 else set()) for k in range(1200)}
+    rows = table([(k, k if k < 1200 else None, "x", 0) for k in range(2400)], "id long, link long, rank string, nth int")
+    links = table([(k, key) for k, keys in ties.items() for key in keys], "link long, key string")
+
+    def cut(got):
+        shard = {r["id"]: r["shard"] for r in got}
+        held = defaultdict(Counter)
+        for k, keys in ties.items():
+            for key in keys:
+                held[key][shard[k]] += 1
+        return sum(sum(c.values()) - max(c.values()) for c in held.values())
+
+    apart = sharding.assign_shards(rows, 6).collect()
+    together = sharding.assign_shards(rows, 6, links).collect()
+    assert set(Counter(r["shard"] for r in together).values()) == {400} and {(r["rank"], r["nth"]) for r in together} == {("x", 0)}
+    assert cut(together) < 0.3 * cut(apart)
+
+
+def test_moves_keep_to_the_quota(table):
+    groups = table([(k, 1 + k % 3, k % 4) for k in range(200)], "link long, n long, shard int")
+    links = table([(k, "all") for k in range(200)], "link long, key string")
+    size = lambda df: {r["shard"]: r["n"] for r in df.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
+    quota = [150] * 4
+    assert all(n <= 150 for n in size(sharding.propagate(groups, links, quota)).values())
+    assert max(size(groups).values()) < 120 < max(size(sharding.propagate(groups, links, quota)).values())
