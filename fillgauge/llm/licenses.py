@@ -1,8 +1,10 @@
 """Finds out under which licence each file of a tree stands.
 
-Sentences that speak of rights are compared with templates by the cosine of
-their sparse TF-IDF vectors.  A file's own notice counts first; a file without
-one inherits from the nearest directory above it that holds a licence file.
+Notices, headers and whole licence files are compared with templates by the
+cosine of their sparse TF-IDF vectors; how rare a word is, all files tell.  Lines
+that were wrapped are joined first, and comment marks are taken off.  A file's own
+notice counts first; a file without one inherits from the nearest directory above
+it that holds a licence file.
 """
 
 from __future__ import annotations
@@ -10,59 +12,129 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Notices as they commonly stand in file headers and licence files, by SPDX name.
-TEMPLATES = [
+from fillgauge.llm.storage import settled
+
+# Titles of licence files, headers of source files and short notices, by SPDX name.
+_GPL_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0}General Public License "
+    "as published by the Free Software Foundation, either version {1} of the License, or (at your option) any later version."
+)
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the distribution."
+)
+_BSD_NAMES = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission."
+)
+_AS_IS = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, '
+    "THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS "
+    "BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE "
+    "GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT "
+    "LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+_TEXTS = [
+    ("MIT", "MIT License"),
     ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+            '(the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, '
+            "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
+            "subject to the following conditions:"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-2.0", _GPL_HEADER.format("", 2)),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("GPL-3.0", _GPL_HEADER.format("", 3)),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-3.0", _GPL_HEADER.format("Lesser ", 3)),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("AGPL-3.0", _GPL_HEADER.format("Affero ", 3)),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, "
+                "You can obtain one at http://mozilla.org/MPL/2.0/."),
+    ("BSD-2-Clause", f"{_BSD} {_AS_IS}"),
+    ("BSD-3-Clause", f"{_BSD} {_BSD_NAMES} {_AS_IS}"),
+    ("BSD-3-Clause", _BSD_NAMES),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0"),
 ]
+#: Every licence can also be named by its identifier.
+TEMPLATES = _TEXTS + [
+    (name, f"SPDX-License-Identifier: {name}{suffix}")
+    for name in dict.fromkeys(name for name, _ in _TEXTS)
+    for suffix in ("", *(("-only", "-or-later") if "GPL" in name else ()))
+]
 #: Words that a notice has at least one of.
-SIGNS = r"(?i)licen[cs]e|permission|redistribution|public domain|spdx"
+SIGNS = r"(?i)licen[cs]e|permission|redistribution|endorse|public domain|spdx"
 TERM = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
-#: Cosine from which a sentence counts as a template's notice.
+#: Cosine from which a text counts as a template's notice.
 LIKE = 0.8
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
+_COMMENT = r"(?m)^[ \t]*(?:#+|//+|/?\*+/?|--+|;+|%+|<!--)?[ \t]*|[ \t\r]+$"
+
+
+def _terms(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0))
 
 
-def _weighted(terms: DataFrame, weights: DataFrame, by: list[str]) -> DataFrame:
-    """The normalised TF-IDF vector of each text, a row per term; unknown terms weigh most."""
-    highest = weights.agg(F.max("idf")).first()[0]
+def _weighted(terms: DataFrame, weights: DataFrame, by: list[str], unknown: float) -> DataFrame:
+    """The normalised TF-IDF vector of each text, a row per term."""
     counts = terms.groupBy(*by, "term").agg(F.count("*").alias("n")).join(F.broadcast(weights), "term", "left")
-    weight = F.col("n") * F.coalesce("idf", F.lit(highest))
+    weight = F.col("n") * F.coalesce("idf", F.lit(unknown))
     return counts.select(*by, "term", weight.alias("w")).withColumn("w", F.col("w") / F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(*by))))
 
 
-def _terms(text: Column) -> Column:
-    return F.explode(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
+def _rarity(files: DataFrame, known_terms: DataFrame) -> DataFrame:
+    """``idf`` of every word of the templates, from the number of files that have it."""
+    words = sorted(r["term"] for r in known_terms.select("term").distinct().collect())
+    listed = F.split(F.lit(" ".join(words)), " ")
+    total = files.count()
+    held = files.select(F.explode(F.array_intersect(_terms(F.col("text")), listed)).alias("term")).groupBy("term").agg(F.count("*").alias("files"))
+    idf = F.log(1 + (total + 1) / (F.coalesce("files", F.lit(0)) + 1))
+    return known_terms.select("term").distinct().join(held, "term", "left").select("term", idf.alias("idf"))
+
+
+def _notices(text: Column, whole: Column) -> Column:
+    """What may be a notice: lines, sentences and paragraphs with a sign, comment lines that open a text, and all of a licence file."""
+    clean = lambda value: F.regexp_replace(value, _COMMENT, "")
+    joined = lambda value: F.regexp_replace(value, r"\s+", " ")
+    paragraphs = F.transform(F.split(clean(text), r"\n\s*\n"), joined)
+    sentences = F.flatten(F.transform(paragraphs, lambda p: F.split(p, r"(?<=[.!?])\s+(?=\p{Lu})")))
+    header = joined(clean(F.regexp_extract(text, r"^(?:[ \t]*(?:#|//|/?\*|--|;|%)[^\n]*\n?)++", 0)))
+    found = F.concat(F.split(clean(text), "\n"), sentences, paragraphs, F.array(header, F.when(whole, joined(clean(text))).otherwise("")))
+    return F.array_distinct(F.filter(found, lambda s: s.rlike(SIGNS)))
 
 
 def own_licences(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """``path``, ``licence`` and ``likeness`` of the files that carry a notice anywhere in their text.
 
-    Of several notices the most alike counts, then the first by name.
+    Of several notices the most alike counts, then the longest template and the first by name.
     """
     spark = files.sparkSession
-    known = spark.createDataFrame([(k, name, text) for k, (name, text) in enumerate(templates)], "template int, licence string, notice string")
-    known_terms = known.select("template", _terms(F.col("notice")).alias("term"))
-    weights = known_terms.distinct().groupBy("term").agg(F.log(1 + len(templates) / F.count("*")).alias("idf"))
-    vectors = _weighted(known_terms, weights, ["template"]).join(known.select("template", "licence"), "template").withColumnRenamed("w", "v")
-    sentences = F.filter(F.split("text", r"\n|(?<=[.!?])\s+(?=\p{Lu})"), lambda s: s.rlike(SIGNS))
-    notices = files.where(F.col("text").rlike(SIGNS)).select("path", F.posexplode(F.array_distinct(sentences)).alias("nth", "notice"))
+    known = spark.createDataFrame([(k, name, text, -len(text)) for k, (name, text) in enumerate(templates)], "template int, licence string, notice string, short int")
+    known_terms = known.select("template", F.explode(_terms(F.col("notice"))).alias("term"))
+    weights = settled(_rarity(files, known_terms))
+    usual = weights.agg(F.avg("idf")).first()[0]
+    vectors = _weighted(known_terms, weights, ["template"], usual).join(known.select("template", "licence", "short"), "template").withColumnRenamed("w", "v")
+    whole = F.coalesce(F.regexp_extract("path", "[^/]*$", 0).rlike(LICENCE_FILE), F.lit(False))
+    notices = files.where(F.col("text").rlike(SIGNS)).select("path", F.posexplode(_notices(F.col("text"), whole)).alias("nth", "notice"))
     return (
-        _weighted(notices.select("path", "nth", _terms(F.col("notice")).alias("term")), weights, ["path", "nth"])
+        _weighted(notices.select("path", "nth", F.explode(_terms(F.col("notice"))).alias("term")), weights, ["path", "nth"], usual)
         .join(F.broadcast(vectors), "term")
-        .groupBy("path", "nth", "template", "licence").agg(F.sum(F.col("w") * F.col("v")).alias("likeness"))
+        .groupBy("path", "nth", "template", "licence", "short").agg(F.sum(F.col("w") * F.col("v")).alias("likeness"))
         .where(F.col("likeness") >= LIKE)
-        .groupBy("path").agg(F.min(F.struct((-F.round("likeness", 9)).alias("unlike"), "licence")).alias("best"))
+        .groupBy("path").agg(F.min(F.struct((-F.round("likeness", 6)).alias("unlike"), "short", "licence")).alias("best"))
         .select("path", "best.licence", (-F.col("best.unlike")).alias("likeness"))
     )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import textwrap
 from collections import Counter, defaultdict
 from random import Random
 
@@ -82,6 +83,43 @@ def test_licences_are_found_and_inherited(table):
     assert got["d.py"] == got[None] == (None, "none", None)
 
 
+def test_standard_notices_are_found(table):
+    # The usual wrapping of real notices, with made-up holders.
+    gpl = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU General Public License for more details."""
+    wrap = lambda text, mark="": "\n".join(mark + line for line in textwrap.wrap(text, 72))
+    bsd2, bsd3 = (next(t for name, t in licenses.TEMPLATES if name == n and len(t) > 900) for n in ("BSD-2-Clause", "BSD-3-Clause"))
+    want = {
+        "a/gpl.c": ("GPL-3.0", "/*\n * Copyright (C) 2021 Jo Doe\n *\n" + gpl + "\n */\nint main() {}"),
+        "b/COPYING": ("GPL-3.0", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation\n\nPreamble"),
+        "c/LICENSE": ("BSD-3-Clause", "Copyright (c) 2020, Jo Doe\nAll rights reserved.\n\n" + wrap(bsd3)),
+        "d/LICENSE": ("BSD-2-Clause", "Copyright (c) 2020, Jo Doe\n\n" + wrap(bsd2)),
+        "e/mpl.js": ("MPL-2.0", "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at http://mozilla.org/MPL/2.0/. */\nlet a"),
+        "f/LICENSE.txt": ("Apache-2.0", "\n                                 Apache License\n                           Version 2.0, January 2004\n                        http://www.apache.org/licenses/\n\n   TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION\n"),
+        "g/x.rs": ("MIT", "// SPDX-License-Identifier: MIT\nfn main() {}"),
+        "h/LICENSE": ("MIT", "MIT License\n\nCopyright (c) 2020 Jo Doe\n\n" + wrap(next(t for n, t in licenses._TEXTS if t.startswith("Permission")))),
+        "i/y.py": ("GPL-2.0", "# SPDX-License-Identifier: GPL-2.0-or-later\nimport os"),
+        "j/z.py": ("BSD-3-Clause", wrap("Copyright 2020 Jo Doe. All rights reserved. " + bsd3, "# ") + "\nimport os"),
+        "k/story.txt": (None, "She had no permission to drive, and his licence had expired long ago."),
+        "c/src/deep/a.c": ("BSD-3-Clause", "int a;"),
+    }
+    files = [(path, text) for path, (_, text) in want.items()] + [(f"docs/{k}.txt", f"a story of the {k} and of you and me in version {k}") for k in range(200)]
+    got = {r["path"]: r for r in licenses.file_licences(table(files, "path string, text string")).collect()}
+    assert {path: got[path]["licence"] for path in want} == {path: licence for path, (licence, _) in want.items()}
+    assert got["c/src/deep/a.c"]["licence_file"] == "c/LICENSE" and not any(got[f"docs/{k}.txt"]["licence"] for k in range(200))
+
+
+def test_no_files_have_no_licences(table):
+    assert licenses.file_licences(table([], "path string, text string")).count() == 0
+
+
 def test_close_fingerprints_are_all_found(documents):
     prints = fingerprints.add_fingerprints(documents, {"text": "fingerprint"})
     rows = {r["doc_id"]: r["fingerprint"] for r in prints.collect()}
