@@ -30,10 +30,30 @@ MIN_RATIO = 6.0
 #: Transitions from a character that count as much as what is known of all characters.
 PRIOR = 10.0
 MASK = "[secret]"
+#: Matches whose lengths are summed up together.
+BLOCK = 64
 
 _SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
 
+def _let(value: Column, use) -> Column:
+    """``use`` of a value that is computed once, however often it occurs."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _sums_before(lengths: Column) -> Column:
+    """The sum of all lengths before each one.
+
+    It takes whole blocks of ``BLOCK`` and then the rest of a block, so long lists take no quadratic time.
+    """
+    add = lambda values: F.aggregate(values, F.lit(0), lambda total, n: total + n)
+    part = lambda values, block, n: F.slice(values, block * BLOCK + 1, n)
+    block_of = lambda i: F.floor(i / BLOCK).cast("int")
+    sums = lambda values: F.transform(F.sequence(F.lit(0), block_of(F.size(values))), lambda k: add(part(values, k, F.lit(BLOCK))))
+    return _let(lengths, lambda values: _let(sums(values), lambda blocks: F.transform(
+        values, lambda _, i: add(F.slice(blocks, F.lit(1), block_of(i))) + add(part(values, block_of(i), i % BLOCK)))))
+
+
 def _spans(text: Column, kind: str) -> Column:
     """Matches in order, with code point offsets: the lengths of gaps and matches add up to them."""
     pattern, group, least = PATTERNS[kind]
@@ -41,16 +61,25 @@ def _spans(text: Column, kind: str) -> Column:
     gaps = F.transform(F.split(text, pattern, -1), F.char_length)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
+    sizes = F.arrays_zip(F.slice(gaps, F.lit(1), F.size(found)).alias("gap"), F.transform(found, F.char_length).alias("size"), values.alias("value"))
+
+    def placed(matches: Column) -> Column:
+        before = _sums_before(F.transform(matches, lambda m: m["gap"] + m["size"]))
+        return F.zip_with(matches, before, lambda m, at: F.struct(
+            (at + m["gap"]).alias("start"), F.lit(order).alias("kind"), (at + m["gap"] + m["size"]).alias("end"), m["value"].alias("value")))
+
+    none = F.array().cast(f"array<{_SPAN}>")
+    return F.when(text.rlike(pattern), F.filter(_let(sizes, placed), lambda span: F.char_length(span["value"]) >= least)).otherwise(none)
 
-    def add(state: Column, match: Column) -> Column:
-        begin = state["at"] + match["gap"]
-        end = begin + F.char_length(match["match"])
-        span = F.struct(begin.alias("start"), F.lit(order).alias("kind"), end.alias("end"), match["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(F.char_length(match["value"]) >= least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
-    matches = F.zip_with(F.slice(gaps, 1, F.size(found)), F.arrays_zip(found.alias("match"), values.alias("value")), lambda gap, m: F.struct(gap.alias("gap"), m["match"].alias("match"), m["value"].alias("value")))
-    return F.when(text.rlike(pattern), F.aggregate(matches, start, add, lambda state: state["spans"])).otherwise(start["spans"])
+def _apart(spans: Column, base: Column) -> Column:
+    """The spans that overlap none of ``base``, which is sorted; only blocks of it that reach so far are looked through."""
+    part = F.transform(F.sequence(F.lit(0), F.floor(F.size(base) / BLOCK).cast("int")), lambda k: F.slice(base, k * BLOCK + 1, F.lit(BLOCK)))
+    blocks = F.transform(F.filter(part, lambda b: F.size(b) > 0), lambda b: F.struct(
+        F.get(b, F.lit(0))["start"].alias("start"), F.array_max(F.transform(b, lambda s: s["end"])).alias("end"), b.alias("spans")))
+    meets = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    return _let(blocks, lambda all_blocks: F.filter(
+        spans, lambda span: ~F.exists(all_blocks, lambda b: meets(b, span) & F.exists(b["spans"], lambda s: meets(s, span)))))
 
 
 def find_candidates(documents: DataFrame, kept: str = "doc_id") -> DataFrame:
@@ -60,15 +89,15 @@ def find_candidates(documents: DataFrame, kept: str = "doc_id") -> DataFrame:
     likely = documents.select(kept, F.when(text.rlike(ANY), text).alias("likely"))
     found = likely.select(kept, *(F.when(F.col("likely").isNotNull(), _spans(F.col("likely"), kind)).otherwise(none).alias(kind) for kind in PATTERNS))
     base = F.array_sort(F.concat("assign", "access", "hex"))
-    free = lambda span: ~F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-    return found.select(kept, base.alias("base"), "random").select(kept, "base", F.filter("random", free).alias("others"))
+    return found.select(kept, base.alias("base"), "random").select(kept, "base", _apart(F.col("random"), F.col("base")).alias("others"))
 
 
 def _steps(value: Column) -> Column:
     """The transitions of a string as numbers, from its start on; characters outside the alphabet are 0."""
     size = len(ALPHABET) + 2
-    at = lambda i: F.when(i == 0, size - 1).otherwise(F.instr(F.lit(ALPHABET), F.substring(value, i, 1)))
-    return F.transform(F.sequence(F.lit(1), F.char_length(value)), lambda i: at(i - 1) * size + at(i))
+    codes = F.transform(F.split(value, ""), lambda c: F.when(c == "", 0).otherwise(F.instr(F.lit(ALPHABET), c)))
+    follow = lambda c: F.zip_with(F.concat(F.array(F.lit(size - 1)), c), c, lambda before, after: before * size + after)
+    return F.slice(_let(codes, follow), F.lit(1), F.char_length(value))
 
 
 def train(samples: DataFrame) -> list[float]:

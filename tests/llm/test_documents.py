@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import textwrap
+import time
 from collections import Counter, defaultdict
 from random import Random
 
@@ -27,6 +29,27 @@ def test_secrets_by_pattern_and_by_model(table):
     assert all(len(found[10 + k]) == 1 for k in range(300))
 
 
+def test_patterns_equal_brute_force(table):
+    # Texts of made-up credentials and what may surround them.
+    rng, parts = Random(6), ["token=", "Secret : ", "api_key", "'", '"', " ", "=", "AKIA", "A1B2C3D4E5F6G7", "deadbeef01", "0123456789abcdef", "é🙂", "xyz.+/", "\n", "password"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(400)] + [None, "", "".join(rng.choices(parts, k=3000))]
+    patterns = [
+        (re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""), 2, 12), (re.compile("AKIA[A-Z0-9]+"), 0, 18), (re.compile("[0-9a-f]+"), 0, 16),
+    ]
+    want = {k: sorted((m.start(), kind, m.end()) for kind, (p, group, least) in enumerate(patterns) for m in p.finditer(text or "") if len(m[group]) >= least) for k, text in enumerate(texts)}
+    got = secrets.find_candidates(table(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: [(s["start"], s["kind"], s["end"]) for s in r["base"]] for r in got} == want
+    assert sum(map(len, want.values())) > 300
+
+
+def test_a_very_long_string_is_scanned_in_seconds(table):
+    long = "".join(Random(7).choices(secrets.ALPHABET[:62], k=1_000_000))
+    many = "token=abcdefabcdef12 " * 20_000
+    begun = time.monotonic()
+    got = {r["doc_id"]: len(r["spans"]) for r in secrets.find_secrets(table([(1, long), (2, many)], "doc_id long, text string")).collect()}
+    assert got[2] == 20_000 and got[1] <= 1 and time.monotonic() - begun < 60
+
+
 def test_masking_keeps_columns_and_other_text(table):
     rows = [(1, "a token=abcdefabcdefabcdef12 b", 30, "x"), (2, None, None, None)]
     got = secrets.mask_secrets(table(rows, "doc_id long, text string, n_chars long, spans string")).orderBy("doc_id").collect()
