@@ -18,16 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fillgauge.llm.keyfilter import bit_table, may_hold
 from fillgauge.llm.storage import settled
 from fillgauge.llm.words import LETTERS, blocks, row_of, words_of
 
 #: Lengths in bytes of the word beginnings that count as features.
 PREFIXES = (4, 5, 6)
-#: The classifier is fitted on so many texts of each kind at most.
+#: The weights are fitted on so many texts of each kind at most.
 TOXIC_SAMPLE = 2000
 UNLABELLED_SAMPLE = 6000
-#: Features that the classifier weighs at most.
-FEATURES = 1024
+#: A feature counts when its share of toxic texts, times the logarithm of how much more common it is there, is at least this.
+MIN_GAIN = 0.06
 
 _INDEX_BITS = 20
 
@@ -56,26 +57,34 @@ def _counted(rows: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.nda
     return rows[at], features[at], np.diff(np.append(at, len(rows)))
 
 
-def _seen_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and other texts of a block each feature stands."""
-    for batch in blocks(batches):
-        rows, features, _ = _counted(*_features(batch.column("text")))
-        known, place = np.unique(features, return_inverse=True)
-        is_toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(bool)[rows]
-        toxic, every = np.bincount(place[is_toxic], minlength=len(known)), np.bincount(place, minlength=len(known))
-        yield pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), pa.array(toxic), pa.array(every - toxic)], ["feature", "toxic", "other"])
+def _seen_in(texts: DataFrame, table: np.ndarray | None = None) -> DataFrame:
+    """``feature`` and the number ``n`` of texts it stands in; with a bit table only of features that may be in it."""
+
+    def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            rows, features = _features(batch.column("text"))
+            if table is not None:
+                maybe = may_hold(table, features)
+                rows, features = rows[maybe], features[maybe]
+            known, counts = np.unique(_counted(rows, features)[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), pa.array(counts, pa.int64())], ["feature", "n"])
+
+    return texts.select("text").mapInArrow(seen, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n"))
 
 
-def _chosen(sample: DataFrame, n_toxic: int, n_other: int, prior: float) -> np.ndarray:
-    """The features whose share of toxic texts most exceeds their share of clean ones.
+def _chosen(toxic: DataFrame, n_toxic: int, corpus: DataFrame, prior: float) -> np.ndarray:
+    """The features that are clearly more common in toxic texts than in clean ones.
 
-    The share of clean texts follows from unlabelled ones by taking out the toxic part.
+    The share of clean texts follows from the whole corpus by taking out the toxic
+    part.  A text has few features, so few can have a large share: their number
+    doesn't grow with the corpus.
     """
-    seen = sample.mapInArrow(_seen_in, "feature long, toxic long, other long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    confirmed = settled(_seen_in(toxic).where("n > 2").withColumnRenamed("n", "toxic"))
+    n = corpus.count()
     share = F.col("toxic") / n_toxic
-    clean = F.greatest(F.lit(0.0), F.col("other") / max(1, n_other) - prior * share) / (1 - prior)
-    lift = F.log(share / (clean + 0.5 / max(1, n_other)))
-    best = seen.where("toxic > 2").withColumns({"share": share, "lift": lift}).where("lift > 1").orderBy(F.desc(F.col("share") * F.col("lift")), "feature").limit(FEATURES)
+    clean = F.greatest(F.lit(0.0), F.coalesce("n", F.lit(0)) / max(1, n) - prior * share) / (1 - prior)
+    lift = F.log(share / (clean + 0.5 / max(1, n)))
+    best = confirmed.join(_seen_in(corpus, bit_table(confirmed, "feature")), "feature", "left").where((lift > 1) & (share * lift >= MIN_GAIN))
     return np.sort(np.array([r["feature"] for r in best.select("feature").collect()], np.int64).view(np.uint64))
 
 
@@ -94,10 +103,11 @@ def _known(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return rows[same], at[same], np.log1p(counts[same])
 
 
-def fit(toxic: DataFrame, unlabelled: DataFrame, prior: float, steps: int = 400) -> Model:
+def fit(toxic: DataFrame, unlabelled: DataFrame, prior: float, steps: int = 400, corpus: DataFrame | None = None) -> Model:
     """A linear classifier from two bounded samples with a ``text`` column each.
 
-    ``prior``: the share of toxic texts among unlabelled ones.  Without toxic
+    ``prior``: the share of toxic texts among unlabelled ones.  ``corpus`` (or
+    else the unlabelled sample) tells how common each feature is.  Without toxic
     texts every score is the prior.  The driver only sees the chosen features.
     """
     prior = float(np.clip(prior, 1e-3, 0.5))
@@ -106,7 +116,7 @@ def fit(toxic: DataFrame, unlabelled: DataFrame, prior: float, steps: int = 400)
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if not sizes.get(True):
         return Model(np.zeros(0, np.uint64), np.zeros(0), base)
-    features = _chosen(sample, sizes[True], sizes.get(False, 0), prior)
+    features = _chosen(sample.where("toxic"), sizes[True], sample.where("not toxic") if corpus is None else corpus, prior)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
@@ -169,8 +179,9 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
 def fit_from_labels(documents: DataFrame, labels: DataFrame) -> Model:
     """The classifier from documents that ``labels`` confirms as toxic and from others, none held out.
 
-    Both samples are bounded and picked by a hash of the id.  The class prior is
-    the share of toxic rows among the labels that are not held out.
+    Both samples are bounded and picked by a hash of the id; how common features
+    are is counted over all documents that are not held out.  The class prior is the
+    share of toxic rows among the labels that are not held out.
     """
     known = labels.where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
     prior = known.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
@@ -178,7 +189,7 @@ def fit_from_labels(documents: DataFrame, labels: DataFrame) -> Model:
     texts = documents.where("doc_id is not null").select("doc_id", "text")
     toxic = texts.join(F.broadcast(pick(known.where("toxic = 1"), TOXIC_SAMPLE)), "doc_id")
     unlabelled = texts.join(F.broadcast(pick(texts.where(~held_out()), UNLABELLED_SAMPLE)), "doc_id")
-    return fit(toxic, unlabelled, prior)
+    return fit(toxic, unlabelled, prior, corpus=texts.where(~held_out()))
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
