@@ -21,7 +21,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,6 +107,11 @@ def learned_text(formatted: Formatted, tokenizer: Tokenizer) -> str:
     return "".join(texts)
 
 
+def _batch(rows: list, names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types)], names)
+
+
 def format_conversations(conversations: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Conversations as formatted text with token ids and a mask, in parts.
 
@@ -120,7 +125,7 @@ def format_conversations(conversations: DataFrame, tokenizer: Tokenizer) -> Data
     """
     kind = conversations.schema["conv_id"].dataType.simpleString()
 
-    def formatted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, turns, size, part, current = [], [], 0, 0, None
 
         def close() -> None:
@@ -128,8 +133,8 @@ def format_conversations(conversations: DataFrame, tokenizer: Tokenizer) -> Data
             out.append((current, part, done.text, done.ids.astype(np.int32), done.learned, done.spans.ravel().astype(np.int32)))
 
         for batch in batches:
-            for conv_id, role, text in zip(batch["conv_id"], batch["role"], batch["text"]):
-                conv_id = None if pd.isna(conv_id) else conv_id
+            types[0] = batch.column("conv_id").type
+            for conv_id, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))):
                 if turns and (conv_id != current or size > AT_ONCE):
                     close()
                     part, turns, size = (part + 1 if conv_id == current else 0), [], 0
@@ -137,18 +142,19 @@ def format_conversations(conversations: DataFrame, tokenizer: Tokenizer) -> Data
                 turns.append((role or "", text or ""))
                 size += len(text or "")
             if len(out) >= 64 or sum(len(row[2]) for row in out) > AT_ONCE:
-                yield pd.DataFrame(out, columns=names)
+                yield _batch(out, names, types)
                 out.clear()
         if turns:
             close()
         if out:
-            yield pd.DataFrame(out, columns=names)
+            yield _batch(out, names, types)
 
     names = ["conv_id", "part", "formatted", "ids", "learned", "spans"]
+    types = [None, pa.int32(), pa.string(), pa.list_(pa.int32()), pa.list_(pa.bool_()), pa.list_(pa.int32())]
     return (
         conversations.select("conv_id", "turn", "role", "text")
         .repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-        .mapInPandas(formatted, f"conv_id {kind}, part int, formatted string, ids array<int>, learned array<boolean>, spans array<int>")
+        .mapInArrow(formatted, f"conv_id {kind}, part int, formatted string, ids array<int>, learned array<boolean>, spans array<int>")
     )
 
 
@@ -161,27 +167,32 @@ def conversation_digests(formatted: DataFrame, tokenizer: Tokenizer) -> DataFram
     kind = formatted.schema["conv_id"].dataType.simpleString()
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
 
-    def digested(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    types = [None, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+
+    def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = None
         for batch in batches:
+            types[0] = batch.column("conv_id").type
             out = []
-            for part in batch.itertuples():
-                if part.part == 0:
+            for conv_id, part, text, *lists in zip(*(batch.column(c) for c in ("conv_id", "part", "formatted", "ids", "learned", "spans"))):
+                if part.as_py() == 0:
                     if row:
                         out.append(row)
-                    row = [None if pd.isna(part.conv_id) else part.conv_id, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-                turns = read_turns(part.formatted)
-                learned = learned_text(Formatted(part.formatted, np.asarray(part.ids), np.asarray(part.learned, bool), np.asarray(part.spans).reshape(-1, 2)), tokenizer)
+                    row = [conv_id.as_py(), 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
+                text = text.as_py()
+                ids, mask, spans = (x.values.to_numpy(zero_copy_only=False) for x in lists)
+                turns = read_turns(text)
+                learned = learned_text(Formatted(text, ids, mask, spans.reshape(-1, 2)), tokenizer)
                 row[1] += len(turns)
-                row[2].update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
+                row[2].update("".join(f"{role}\n{said}\n" for role, said in turns).encode())
                 row[3] += len(learned)
                 row[4].update(learned.encode())
-                row[5] += len(part.formatted)
+                row[5] += len(text)
             yield finished(out)
         if row:
             yield finished([row])
 
-    def finished(rows: list[list]) -> pd.DataFrame:
-        return pd.DataFrame([[x.hexdigest() if hasattr(x, "hexdigest") else x for x in row] for row in rows], columns=names)
+    def finished(rows: list[list]) -> pa.RecordBatch:
+        return _batch([[x.hexdigest() if hasattr(x, "hexdigest") else x for x in row] for row in rows], names, types)
 
-    return formatted.mapInPandas(digested, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    return formatted.mapInArrow(digested, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")

@@ -46,3 +46,16 @@ def test_turns_and_mask_are_read_back(table, tokenizer, monkeypatch):
     assert parts.where("conv_id = 7").count() > 1
     got = {r["conv_id"]: r for r in chat.conversation_digests(parts, tokenizer).collect()}
     assert (got[7]["n_turns"], got[8]["n_turns"], got[8]["loss_chars"]) == (30, 2, 1)
+
+
+def test_large_ids_stay_apart_beside_a_missing_one(table, tokenizer):
+    # Made-up turns; as floating point numbers both ids would be the same.
+    rows = [(None, 0, "user", "a"), (2**53, 0, "user", "b"), (2**53 + 1, 0, "assistant", "c d")]
+    parts = chat.format_conversations(table(rows, "conv_id long, turn int, role string, text string").coalesce(1), tokenizer)
+    got = {r["conv_id"]: (r["n_turns"], r["loss_chars"]) for r in chat.conversation_digests(parts.coalesce(1), tokenizer).collect()}
+    assert got == {None: (1, 0), 2**53: (1, 0), 2**53 + 1: (1, 3)}
+
+
+def test_no_turns_make_no_conversations(table, tokenizer):
+    parts = chat.format_conversations(table([], "conv_id long, turn int, role string, text string"), tokenizer)
+    assert chat.conversation_digests(parts, tokenizer).count() == 0
