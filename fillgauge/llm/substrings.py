@@ -93,7 +93,7 @@ def _segments(batches: Iterator[pa.RecordBatch], common: np.ndarray, repeated: n
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(scattered, dtype=np.uint64)])
         segment = pa.array(mix(sums[starts[1:]] - sums[starts[:-1]] + anchors).view(np.int64))
         if places:
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row)), pa.array(first - rows[row]), segment], ["doc_id", "first", "segment"])
+            yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(row)), pa.array(first - rows[row]), segment], ["key", "first", "segment"])
         else:
             raw = codes.astype(np.uint32).tobytes()
             values = [raw[4 * i : 4 * j] for i, j in zip(starts.tolist(), starts[1:].tolist())]
@@ -155,11 +155,11 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     ``kept`` is the text without the words of any window of ``WINDOW`` words that
     also begins somewhere else in the corpus, the same text included; its words
     are joined by one space.  Words are cut at ASCII white space.  A null text is
-    an empty one.  Rows that share a doc_id have to be equal; rows without one
-    lose nothing.
+    an empty one.  Each row is judged by its own text, whether its doc_id is
+    missing or also stands in other rows.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
-    texts = documents.select("doc_id", "text")
+    texts = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     counts = settled(texts.select("text").mapInArrow(_anchor_rows, "anchor long").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"))
     repeated = bit_table(counts, "anchor", 20)
     total = counts.agg(F.sum("n")).first()[0] or 0
@@ -174,9 +174,9 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         segments.withColumn("shard", F.pmod("anchor", F.lit(4 * shuffle_width(documents))))
         .groupBy("shard").applyInArrow(_repeated_in_shard, "segment long, low long, high long")
     )
-    places = texts.where("doc_id is not null").mapInArrow(lambda batches: _segments(batches, common, repeated, True), f"doc_id {kind}, first long, segment long")
-    spans = places.join(ranges, "segment").groupBy("doc_id").agg(F.collect_set(F.struct((F.col("first") + F.col("low")).alias("low"), (F.col("first") + F.col("high")).alias("high"))).alias("spans"))
-    return texts.join(spans, "doc_id", "left").mapInArrow(_without, f"doc_id {kind}, n_words long, n_removed long, kept string")
+    places = texts.select("key", "text").mapInArrow(lambda batches: _segments(batches, common, repeated, True), "key long, first long, segment long")
+    spans = places.join(ranges, "segment").groupBy("key").agg(F.collect_set(F.struct((F.col("first") + F.col("low")).alias("low"), (F.col("first") + F.col("high")).alias("high"))).alias("spans"))
+    return texts.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(_without, f"doc_id {kind}, n_words long, n_removed long, kept string")
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

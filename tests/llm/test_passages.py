@@ -104,6 +104,15 @@ def test_repeats_equal_brute_force(documents):
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept"]) for r in got} == want
 
 
+def test_rows_with_a_shared_or_missing_id_lose_their_own_repeats(table):
+    passage = " ".join(f"w{k}" for k in range(40))
+    rows = [(1, f"one {passage}"), (1, "short"), (None, f"{passage} two"), (None, "other"), (None, None), (2, passage), (2, passage)]
+    got = substrings.remove_repeats(table(rows, "doc_id long, text string").selectExpr("*", "'x' as key")).collect()
+    assert sorted(((r["doc_id"], r["n_removed"], r["kept"]) for r in got), key=str) == sorted(
+        [(1, 40, "one"), (1, 0, "short"), (None, 40, "two"), (None, 0, "other"), (None, 0, ""), (2, 40, ""), (2, 40, "")], key=str)
+    assert substrings.remove_repeats(table([], "doc_id long, text string")).count() == 0
+
+
 def test_index_counts_weighted_matches():
     rng = np.random.default_rng(1)
     sequences = [rng.integers(5, 9, n).astype(np.uint32) for n in rng.integers(4, 20, 40)]
