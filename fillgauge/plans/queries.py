@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fillgauge.operators import audit as audit_ops
 from fillgauge.operators import changes as change_ops
 from fillgauge.operators import documents as doc_ops
+from fillgauge.operators import field_values, history_reports, response_members
 from fillgauge.operators import json_responses as json_ops
 from fillgauge.operators import lineage, own_rules, registry as reg_ops, results as res_ops
 from fillgauge.operators import rules as rule_ops
@@ -154,6 +155,23 @@ def ingest_json_responses(spark, base, out: str | None = None):
     return functools.reduce(DataFrame.unionByName, parts)
 
 
+def response_member_inventory(spark, base):
+    """Every member that archived JSON responses carry, and whether the schema and the rules know it."""
+    return response_members.member_inventory(_t(spark, base, "json_responses"), _t(spark, base, "attribute_mappings"))
+
+
+def document_field_changes(spark, base):
+    """Which fields changed from one fetched snapshot of a document to the next."""
+    return functools.reduce(DataFrame.unionByName, (
+        field_values.field_changes(_t(spark, base, table), table) for table in doc_ops.SOURCE_NAMES))
+
+
+def value_spellings(spark, base):
+    """Values that current documents spell in several ways, which exact comparisons would miss."""
+    return functools.reduce(DataFrame.unionByName, (
+        field_values.value_spellings(doc_ops.current_documents(_t(spark, base, table), table), table) for table in doc_ops.SOURCE_NAMES))
+
+
 def unwrap_protocol_documents(spark, base):
     return _unwrap_and_store(spark, base, "protocol_responses")
 
@@ -433,6 +451,43 @@ def score_regressions(spark, base, threshold: float = 5.0):
     return res_ops.score_regressions(read_scores(spark, base), threshold)
 
 
+def gap_lifetimes(spark, base):
+    """How long every missing label stayed missing, and which gaps came back."""
+    return history_reports.gap_lifetimes(read_scores(spark, base))
+
+
+def monthly_score_snapshots(spark, base, out: str | None = None):
+    """Publish the scores of all documents as of each month's end in ``out`` and sum them up.
+
+    Each call writes a new version, partitioned by month, which counts once it is
+    complete; ``published_snapshots`` reads the latest one.
+    """
+    folder = out or job_dir(spark, "monthly_scores", stable_key=base)
+    snapshots = history_reports.monthly_snapshots(read_scores(spark, base))
+    version = max(numbered_folders(spark, folder, "version"), default=0) + 1
+    snapshots.repartition("month", "tpt_id_key").write.partitionBy("month").parquet(os.path.join(folder, f"version={version}"))
+    return history_reports.snapshot_summary(published_snapshots(spark, folder))
+
+
+def published_snapshots(spark, folder: str) -> DataFrame:
+    """The latest complete version of the monthly snapshots in ``folder``: one row per month, key and rule."""
+    complete = [path for v in numbered_folders(spark, folder, "version")
+                if exists(spark, os.path.join(path := os.path.join(folder, f"version={v}"), "_SUCCESS"))]
+    return spark.read.schema(history_reports.SNAPSHOT_SCHEMA).parquet(complete[-1])
+
+
+def restate_score_history(spark, base):
+    """What every stored record would score under the current rules, from its own stored documents."""
+    path = job_dir(spark, "restated_entries")
+
+    def stage(entries: DataFrame) -> DataFrame:
+        entries.write.partitionBy("scorer").parquet(path)
+        return spark.read.schema(entries.schema).parquet(path)
+
+    return history_reports.restated_scores(
+        _t(spark, base, "score_history"), _t(spark, base, "attribute_mappings"), _t(spark, base, "rule_weights"), stage)
+
+
 def edit_effect(spark, base):
     return res_ops.edit_effect(read_scores(spark, base), _t(spark, base, "change_log"))
 
