@@ -22,8 +22,8 @@ from fillgauge.llm.storage import settled, shuffle_width
 ROUNDS = 6
 #: Lots among those who want to move to one shard.
 LOTS = 256
-#: The longest sentences of a document, by which near copies find each other.
-SENTENCES = 3
+#: Sentences of so many bytes or fewer, such as greetings, link no documents.
+SHORT = 20
 
 _PLAN = "n long, first long, end long, starts array<long>, shards array<int>"
 
@@ -221,10 +221,9 @@ def assign_shards(rows: DataFrame, shards: int, links: DataFrame | None = None)
 
 
 def sentence_links(documents: DataFrame) -> DataFrame:
-    """``link`` (the hash of a text) and ``key``: its longest sentences or lines, which edited copies mostly share."""
-    pieces = F.transform(F.split("text", r"[.\n]"), lambda s: F.struct((-F.octet_length(s)).alias("size"), F.xxhash64(F.btrim(s)).alias("key")))
-    longest = F.slice(F.array_sort(F.array_distinct(F.filter(pieces, lambda p: p["size"] < -20))), 1, SENTENCES)
-    return documents.select(F.xxhash64("text").alias("link"), F.explode(longest).alias("piece")).select("link", "piece.key")
+    """``link`` (the hash of a text) and ``key``: each of its sentences or lines, of which edited copies share some."""
+    sentences = F.array_distinct(F.filter(F.transform(F.split("text", r"[.\n]"), F.btrim), lambda s: F.octet_length(s) > SHORT))
+    return documents.select(F.xxhash64("text").alias("link"), F.explode(F.transform(sentences, lambda s: F.xxhash64(s))).alias("key"))
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:

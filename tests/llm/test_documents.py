@@ -229,3 +229,11 @@ def test_moves_keep_to_the_quota(table):
     quota = [150] * 4
     assert all(n <= 150 for n in size(sharding.propagate(groups, links, quota)).values())
     assert max(size(groups).values()) < 120 < max(size(sharding.propagate(groups, links, quota)).values())
+
+
+def test_copies_are_linked_by_any_sentence(spark):
+    """Two copies, made up for the test, that share none of their longest sentences."""
+    shared = "This short sentence is in both copies"
+    texts = [". ".join([f"{word} {i} stands in a much longer sentence of one copy alone" for i in range(5)] + [shared]) for word in ("First", "Second")]
+    links = sharding.sentence_links(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert links.groupBy("key").count().where("count = 2").count() == 1
