@@ -39,6 +39,20 @@ def responses(spark, folder):
     return spark.read.schema(SCHEMAS["td_responses"]).parquet(f"{folder}/td")
 
 
+def test_bursts_go_on_over_midnight_and_whole_days(spark):
+    def at(minutes):
+        return NOON + timedelta(minutes=minutes)
+
+    long = [("A", at(20 * i)) for i in range(200)]
+    log = change_log(spark, *long, ("A", at(0)), ("A", at(199 * 20 + 30)), ("B", at(719)), ("B", at(749)), ("B", at(778)), (None, at(1)), ("B", None))
+    bursts = change_ops.edit_bursts(log)
+    assert sorted(map(tuple, bursts.collect())) == [
+        ("A", at(0), at(3980), 200, 201), ("A", at(4010), at(4010), 1, 1), ("B", at(719), at(719), 1, 1), ("B", at(749), at(778), 2, 2)]
+    assert sorted(map(tuple, change_ops.edit_bursts(log, bucket_seconds=600).collect())) == sorted(map(tuple, bursts.collect()))
+    # All changes move by key and day (read by either half of the result), then only bursts at a day's edge.
+    assert len(shuffles(bursts)) <= 3
+
+
 def test_unknown_keys_are_summed_up_before_they_move(spark):
     registry = spark.createDataFrame([(1, "KEY "), (2, "KEY")], "field_testing_id long, tpt_id_key string")
     log = change_log(spark, ("key", NOON), ("key", NOON), ("key", None), ("KEY", NOON), ("other", None), (None, NOON))
