@@ -89,20 +89,22 @@ def common_form(text: Column) -> Column:
 def value_spellings(current: DataFrame, table: str) -> DataFrame:
     """Values of text fields that the current documents of a table spell in more than one way.
 
-    What one document holds of a value is gathered first, so a document counts
-    once, and a value that most documents have is summed up before it moves.
+    The spellings of a value are neighbours in the sorted list of what one document
+    has in a field.  So a document counts once without any regrouping, and only
+    counts per distinct text move.
     """
     dtype = DOCUMENT_TYPES[table]
-    fields = F.array(*(F.struct(F.lit(path).alias("field"), F.array_distinct(values_of(F.col("doc"), dtype, path)).alias("texts"))
+    spelt = lambda path: F.transform(F.array_distinct(values_of(F.col("doc"), dtype, path)),
+                                     lambda t: F.struct(common_form(t).alias("value"), t.alias("text")))
+    fields = F.array(*(F.struct(F.lit(path).alias("field"), F.array_sort(spelt(path)).alias("texts"))
                        for path in fields_of(dtype, text_only=True)))
-    texts = current.select("tpt_id_key", F.inline(fields)).select("tpt_id_key", "field", F.explode("texts").alias("text"))
-    held = (texts.groupBy("tpt_id_key", "field", common_form(F.col("text")).alias("value"))
-            .agg(F.array_sort(F.collect_set("text")).alias("held")))
+    differs = lambda t, i: ~F.get("texts", i)["value"].eqNullSafe(t["value"])
     # Each document is counted at the first of its spellings.
-    counts = (held.select("field", "value", "held", F.explode("held").alias("text"))
+    marked = F.transform("texts", lambda t, i: F.struct(
+        t["value"].alias("value"), t["text"].alias("text"), differs(t, i - 1).alias("first"), differs(t, i + 1).alias("last")))
+    counts = (current.select(F.inline(fields)).select("field", F.inline(marked))
               .groupBy("field", "value", "text")
-              .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("text") == F.col("held")[0], 1)).alias("first"),
-                   F.count(F.when(F.size("held") == 1, 1)).alias("alone")))
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if("first").alias("first"), F.count_if(F.col("first") & F.col("last")).alias("alone")))
     return (counts.groupBy("field", "value")
             .agg(F.array_sort(F.collect_list("text")).alias("spellings"), F.sum("first").alias("documents"),
                  F.min(F.struct((-F.col("n")).alias("order"), "text", "alone")).alias("most"))

@@ -59,3 +59,12 @@ def test_unknown_keys_are_summed_up_before_they_move(spark):
     found = change_ops.unregistered_change_keys(log, registry)
     assert sorted(map(tuple, found.collect())) == [("key", 3, NOON, NOON, "KEY"), ("other", 1, None, None, None)]
     assert not any("create_date" in by for by in shuffles(found))
+
+
+def test_spellings_are_counted_without_regrouping_documents(spark):
+    schema = SCHEMAS["td_responses"]["data"].dataType["trialDescriptions"].dataType.elementType
+    rows = [("A", {"keywords": ["Wheat", "wheat ", "Wheat", " "]}), ("B", {"keywords": ["wheat "]}), ("C", {"keywords": ["Rye", None]})]
+    current = spark.createDataFrame(rows, f"tpt_id_key string, doc {schema.simpleString()}")
+    found = field_values.value_spellings(current, "td_responses")
+    assert [tuple(r) for r in found.collect()] == [("td", "keywords", "wheat", ["Wheat", "wheat "], 2, "wheat ", 1)]
+    assert not any("tpt_id_key" in by for by in shuffles(found))
