@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fillgauge.functions.codec import zlib_decompress_text
+from fillgauge.functions.codec import zlib_decompress_pieces
 from fillgauge.functions.text import history_instant_millis
 from fillgauge.operators.own_rules import is_json
 from fillgauge.operators.results import _HISTORY_CTE, distinct_history
@@ -87,7 +87,7 @@ def snapshot_summary(snapshots: DataFrame) -> DataFrame:
 
 def _stored_inputs(history: DataFrame) -> DataFrame:
     """Every stored entry with the text of the document that it scored, wherever the record keeps it."""
-    offloaded = F.from_json(zlib_decompress_text(F.col("compressed_input")), "map<string,string>")
+    offloaded = F.from_json(zlib_decompress_pieces(F.col("compressed_input")), "map<string,string>")
     return (history.select("tpt_id_key", "timestamp", "results", offloaded.alias("offloaded"))
             .select("tpt_id_key", "timestamp", "offloaded", F.explode("results").alias("rule", "v"))
             .where(F.col("v").isNotNull())

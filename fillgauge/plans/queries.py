@@ -15,6 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fillgauge.functions.codec import zlib_decompress_pieces
 from fillgauge.operators import audit as audit_ops
 from fillgauge.operators import changes as change_ops
 from fillgauge.operators import documents as doc_ops
@@ -410,7 +411,7 @@ def run_summary(spark, base):
 
 def offload_oversized(spark, base):
     hist = res_ops.distinct_history(_t(spark, base, "score_history")).drop("instant_ms")
-    off = res_ops.offload_oversized(hist)
+    off = res_ops.offload_oversized(hist, decompress=zlib_decompress_pieces)
     path = job_dir(spark, "offloaded_history")
     off.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("tpt_id_key", "timestamp", "input_bytes", "offloaded")

@@ -68,3 +68,12 @@ def test_spellings_are_counted_without_regrouping_documents(spark):
     found = field_values.value_spellings(current, "td_responses")
     assert [tuple(r) for r in found.collect()] == [("td", "keywords", "wheat", ["Wheat", "wheat "], 2, "wheat ", 1)]
     assert not any("tpt_id_key" in by for by in shuffles(found))
+
+
+def test_decompressed_texts_are_handed_on_in_pieces(monkeypatch):
+    monkeypatch.setattr(codec, "PIECE_BYTES", 1000)
+    texts = ["x" * 600, None, "y" * 600, "", "z" * 5000, "ä"]
+    blobs = pd.Series([None if t is None else zlib.compress(t.encode()) for t in texts])
+    pieces = list(codec.zlib_decompress_pieces.func(iter([blobs, blobs[:0]])))
+    assert [t for piece in pieces for t in piece] == texts
+    assert max(sum(len(t or "") for t in piece) for piece in pieces) <= 6000 and len(pieces) >= 3
