@@ -77,3 +77,10 @@ def test_decompressed_texts_are_handed_on_in_pieces(monkeypatch):
     pieces = list(codec.zlib_decompress_pieces.func(iter([blobs, blobs[:0]])))
     assert [t for piece in pieces for t in piece] == texts
     assert max(sum(len(t or "") for t in piece) for piece in pieces) <= 6000 and len(pieces) >= 3
+
+
+def test_latest_response_is_chosen_without_sorting_before_the_shuffle(spark, scratch_dir):
+    latest = documents.latest_responses(responses(spark, scratch_dir))
+    assert "WindowGroupLimit" not in plan_of(latest)
+    times = spark.createDataFrame([("A", 1), ("A", 2), ("A", 2), ("B", None), ("B", None), ("C", None), ("C", 3)], "tpt_id_key string, fetched_at int")
+    assert sorted(map(tuple, documents.latest_responses(times).collect())) == [("A", 2), ("B", None), ("C", 3)]
