@@ -84,3 +84,11 @@ def test_latest_response_is_chosen_without_sorting_before_the_shuffle(spark, scr
     assert "WindowGroupLimit" not in plan_of(latest)
     times = spark.createDataFrame([("A", 1), ("A", 2), ("A", 2), ("B", None), ("B", None), ("C", None), ("C", 3)], "tpt_id_key string, fetched_at int")
     assert sorted(map(tuple, documents.latest_responses(times).collect())) == [("A", 2), ("B", None), ("C", 3)]
+
+
+def test_documents_are_not_shuffled_by_their_weight_context(spark, scratch_dir):
+    spark.createDataFrame([], SCHEMAS["rule_weights"]).write.parquet(f"{scratch_dir}/weights")
+    weights = spark.read.schema(SCHEMAS["rule_weights"]).parquet(f"{scratch_dir}/weights")
+    current = documents.current_documents(responses(spark, scratch_dir), "td_responses")
+    scored = score_documents(current, [TD_STATUS0, TD_STATUS1], {}, weights)
+    assert "SortMergeJoin" not in plan_of(scored)
