@@ -92,3 +92,10 @@ def test_documents_are_not_shuffled_by_their_weight_context(spark, scratch_dir):
     current = documents.current_documents(responses(spark, scratch_dir), "td_responses")
     scored = score_documents(current, [TD_STATUS0, TD_STATUS1], {}, weights)
     assert "SortMergeJoin" not in plan_of(scored)
+
+
+def test_staged_documents_carry_their_work_list_columns(spark, scratch_dir):
+    routed = spark.createDataFrame([("A", "TD", 2022, "TD")], "tpt_id_key string, doc_type string, trial_year int, route string")
+    inputs = runs.Inputs(*[None] * 3, *(spark.createDataFrame([], SCHEMAS[t]) for t in ("td_responses", "protocol_responses", "trial_responses")), None, None)
+    staged = runs.stage_current_documents(routed, inputs, scratch_dir)
+    assert all({"doc_type", "trial_year", "route"} <= set(docs.columns) for docs in staged.values())
