@@ -99,3 +99,10 @@ def test_staged_documents_carry_their_work_list_columns(spark, scratch_dir):
     inputs = runs.Inputs(*[None] * 3, *(spark.createDataFrame([], SCHEMAS[t]) for t in ("td_responses", "protocol_responses", "trial_responses")), None, None)
     staged = runs.stage_current_documents(routed, inputs, scratch_dir)
     assert all({"doc_type", "trial_year", "route"} <= set(docs.columns) for docs in staged.values())
+
+
+def test_first_changes_of_a_stream_are_not_compared_with_earlier_ones(spark, scratch_dir):
+    first = streaming._unseen(change_log(spark, ("A", NOON), ("A", NOON)), scratch_dir, 0)
+    assert "Join" not in plan_of(first) and first.count() == 1
+    later = streaming._unseen(change_log(spark, ("A", NOON), ("B", NOON)), scratch_dir, 1)
+    assert [r.tpt_id_key for r in later.collect()] == ["B"]
