@@ -22,7 +22,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillgauge.llm.words import NOT_SPACE, blocks, mix, row_of, runs_of, words_of
@@ -33,6 +33,8 @@ RUN = 2
 NEAR = 19
 #: The fewest blocks; with fewer, a query would have too many keys.
 FEWEST_BLOCKS = 4
+#: Fingerprints of one block that a query meets at once when they are only counted.
+LISTED = 256
 
 
 def _runs(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,27 +105,85 @@ def block_count(radius: int, n: int) -> int:
     return min(range(FEWEST_BLOCKS, BITS // 8 + 1), key=cost)
 
 
-def within(fingerprints: DataFrame, queries: DataFrame, radius: int) -> DataFrame:
-    """All pairs of distinct fingerprints, ``query`` and ``found``, at most ``radius`` bits apart.
+def _met(fingerprints: DataFrame, queries: DataFrame, radius: int) -> tuple[DataFrame, DataFrame, list[tuple[int, int]]]:
+    """The keys that queries ask the block tables for, the keys of what is known, and each block's hexadecimal digits.
 
-    Both inputs have a column ``fingerprint``; repeated ones count once, so a
-    large group of copies costs no more than one text.  Nulls find nothing.
+    A query and a fingerprint within the radius meet in at least one table, and at most once in each.
     """
-    known = fingerprints.select("fingerprint").where("fingerprint is not null").distinct()
+    known = fingerprints.select("fingerprint").where("fingerprint is not null").groupBy("fingerprint").agg(F.count("*").alias("n"))
     n = block_count(radius, known.count())
     cuts = [round(k * BITS / 4 / n) for k in range(n + 1)]  # in hexadecimal digits
-    parts = list(enumerate(zip(cuts, cuts[1:])))
+    parts = list(zip(cuts, cuts[1:]))
     block = lambda a, b: F.conv(F.substring("fingerprint", a + 1, b - a), 16, 10).cast("long")
 
     def masks(bits: int) -> F.Column:
         values = [sum(1 << bit for bit in chosen) for m in range(radius // n + 1) for chosen in combinations(range(bits), m)]
         return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
 
-    found = known.select(F.col("fingerprint").alias("found"), F.inline(F.array(*(F.struct(F.lit(k).alias("nth"), block(a, b).alias("block")) for k, (a, b) in parts))))
+    found = known.select(F.col("fingerprint").alias("found"), "n", F.inline(F.array(*(F.struct(F.lit(k).alias("nth"), block(a, b).alias("block")) for k, (a, b) in enumerate(parts)))))
     asked = queries.select("fingerprint").where("fingerprint is not null").distinct().select(
         F.col("fingerprint").alias("query"),
-        F.inline(F.array(*(F.struct(F.lit(k).alias("nth"), block(a, b).alias("own"), masks(4 * (b - a)).alias("masks")) for k, (a, b) in parts))),
+        F.inline(F.array(*(F.struct(F.lit(k).alias("nth"), block(a, b).alias("own"), masks(4 * (b - a)).alias("masks")) for k, (a, b) in enumerate(parts)))),
     )
     keys = asked.select("query", "nth", "own", F.explode("masks").alias("mask")).select("query", "nth", F.col("own").bitwiseXOR(F.col("mask")).alias("block"))
     # Spark sizes the keys before they are multiplied by the masks, so it must not choose to broadcast them.
-    return keys.hint("merge").join(found, ["nth", "block"]).where(distance("query", "found") <= radius).select("query", "found").distinct()
+    return keys.hint("merge"), found, parts
+
+
+def within(fingerprints: DataFrame, queries: DataFrame, radius: int) -> DataFrame:
+    """All pairs of distinct fingerprints, ``query`` and ``found``, at most ``radius`` bits apart.
+
+    Both inputs have a column ``fingerprint``; repeated ones count once, so a
+    large group of copies costs no more than one text.  Nulls find nothing.
+    In a large group of near copies there are as many pairs as queries times
+    members; ``count_within`` counts them without listing them.
+    """
+    keys, found, _ = _met(fingerprints, queries, radius)
+    return keys.join(found, ["nth", "block"]).where(distance("query", "found") <= radius).select("query", "found").distinct()
+
+
+def _halves(column: str) -> list[F.Column]:
+    """A hexadecimal fingerprint as two whole numbers of 64 bits."""
+    return [F.conv(F.substring(column, 16 * k + 1, 16), 16, -10).cast("long") for k in range(2)]
+
+
+def count_within(fingerprints: DataFrame, queries: DataFrame, radius: int) -> DataFrame:
+    """For each distinct fingerprint of ``queries``, as ``query``, the number ``n`` of rows of ``fingerprints`` at most ``radius`` bits apart.
+
+    Queries meet what is known in lists of up to ``LISTED``, and only the counts
+    leave the task.  So a large group of near copies makes no row per pair, though
+    each query is still compared with each of its members.  Queries that find nothing are left out.
+    """
+    keys, found, parts = _met(fingerprints, queries, radius)
+    high, low = _halves("found")
+    nth_found = F.row_number().over(Window.partitionBy("nth", "block").orderBy("found"))
+    lists = (
+        found.select("nth", "block", high.alias("high"), low.alias("low"), "n", F.floor((nth_found - 1) / LISTED).alias("list"))
+        .groupBy("nth", "block", "list").agg(F.collect_list(F.struct("high", "low", "n")).alias("found"))
+    )
+    flips = radius // len(parts)
+    # The bits of each block in both halves.
+    ones = [((1 << 4 * (b - a)) - 1) << (BITS - 4 * b) for a, b in parts]
+    bits = [(np.uint64(one >> 64), np.uint64(one & (1 << 64) - 1)) for one in ones]
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column("found")
+            row = np.repeat(np.arange(len(batch)), column.value_lengths().to_numpy())
+            known = column.flatten()
+            apart = [batch.column(half).to_numpy()[row].view(np.uint64) ^ known.field(half).to_numpy().view(np.uint64) for half in ("high", "low")]
+            near = np.flatnonzero(np.bitwise_count(apart[0]) + np.bitwise_count(apart[1]) <= radius)
+            row, copies = row[near], known.field("n").to_numpy()[near]
+            high, low = (half[near] for half in apart)
+            nth = batch.column("nth").to_numpy()[row]
+            # A pair counts in the first of the tables in which it meets.
+            first = np.ones(len(near), bool)
+            for k, (in_high, in_low) in enumerate(bits[:-1]):
+                first &= (nth <= k) | (np.bitwise_count(high & in_high) + np.bitwise_count(low & in_low) > flips)
+            n = np.bincount(row[first], copies[first], len(batch)).astype(np.int64)
+            some = np.flatnonzero(n)
+            yield pa.RecordBatch.from_arrays([batch.column("query").take(pa.array(some)), pa.array(n[some])], ["query", "n"])
+
+    high, low = _halves("query")
+    met = keys.join(lists, ["nth", "block"]).select("query", "nth", high.alias("high"), low.alias("low"), "found")
+    return met.mapInArrow(counted, "query string, n long").groupBy("query").agg(F.sum("n").alias("n"))

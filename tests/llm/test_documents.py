@@ -153,6 +153,31 @@ def test_close_fingerprints_are_all_found(documents):
     assert got == {(a, b) for a in {p for doc, p in rows.items() if doc % 5 == 0} for b in known if apart(a, b) <= 9}
 
 
+def test_near_copies_are_counted_without_a_row_per_pair(table):
+    """Fingerprints made up for the test: a group of near copies, some repeated, and others far from it."""
+    rng = Random(5)
+    flip = lambda value, n: value ^ sum(1 << bit for bit in rng.sample(range(128), n))
+    centre = rng.getrandbits(128)
+    prints = [flip(centre, rng.randrange(15)) for _ in range(700)] + [rng.getrandbits(128) for _ in range(300)]
+    prints += prints[::7]
+    rows = table([(i, f"{p:032x}") for i, p in enumerate(prints)] + [(-1, None)], "id long, fingerprint string")
+    want = {f"{q:032x}": sum((q ^ p).bit_count() <= 19 for p in prints) for q in prints[::5]}
+    found = fingerprints.count_within(rows, rows.where("id % 5 = 0"), 19)
+    assert {r["query"]: r["n"] for r in found.collect()} == want and sum(want.values()) > 40_000
+
+    def made(node):
+        """The most rows that a join of the plan made."""
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return made(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return made(node.plan())
+        rows = node.metrics().get("numOutputRows").get().value() if "Join" in kind else 0
+        return max([rows, *(made(node.children().apply(k)) for k in range(node.children().size()))])
+
+    assert 0 < made(found._jdf.queryExecution().executedPlan()) < 40_000
+
+
 def test_near_copies_lie_within_the_near_radius(spark):
     rng, pairs = Random(3), []
     for (text,) in spark.read.parquet(data_dir("sf0.01") + "/documents.parquet").where("n_chars > 600").select("text").limit(400).collect():
